@@ -20,9 +20,16 @@ from cityfeeds.plans import messages as msg
 from cityfeeds.plans import quality, reports
 from cityfeeds.plans.feeds import prepare_incidents, prepare_pollution, prepare_weather
 from cityfeeds.plans.recent import recent_incidents, recent_pollution, recent_traffic, recent_weather
-from cityfeeds.schemas import INCIDENT_KNOWN, struct_of
+from cityfeeds.plans.state import merge_incident_state
+from cityfeeds.operators.versioned import read_latest
+from cityfeeds.schemas import INCIDENT_KNOWN, POLLUTION_KNOWN, struct_of
 from cityfeeds.session import fresh_dir
 from cityfeeds.sources import feeds, sinks
+from cityfeeds.streaming import incidents as st_incidents
+from cityfeeds.streaming import join as st_join
+from cityfeeds.streaming import pollution as st_pollution
+from cityfeeds.streaming import recent as st_recent
+from cityfeeds.streaming import sources as streaming_sources
 
 # Arguments of the analyst scenario: one city, a two-day hourly window and a
 # day range whose bounds are instants.
@@ -349,3 +356,120 @@ def recent_traffic_24h(spark: SparkSession, data_dir: str) -> DataFrame:
         _weather(spark, data_dir), _pollution(spark, data_dir), _incidents(spark, data_dir), RECENT_AS_OF
     )
 
+
+
+# ---- streams -----------------------------------------------------------------
+# Each stream job runs its query over everything landed so far (available-now
+# trigger) with a fresh checkpoint, then returns the sink's contents. Run the
+# ``cityfeeds.streaming`` starters directly to keep a query alive or to resume
+# from an existing checkpoint.
+
+def _landing(data_dir: str, name: str) -> str:
+    return feeds.table_path(data_dir, name) + "*"
+
+
+def stream_normalize_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident messages normalised by a stream into exactly-once file sinks."""
+    root = fresh_dir(spark, "streams/normalize_incidents")
+    src = streaming_sources.message_stream(spark, _landing(data_dir, "incident_messages"))
+    st_incidents.start_normalize(src, f"{root}/accepted", f"{root}/rejected", f"{root}/checkpoints").await_all()
+    return spark.read.parquet(f"{root}/accepted")
+
+
+def stream_incident_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct-incident counts per city and category kept current by a stateful stream."""
+    root = fresh_dir(spark, "streams/incident_category_counts")
+    src = streaming_sources.message_stream(spark, _landing(data_dir, "incident_messages"))
+    st_incidents.start_category_counts(src, f"{root}/survivors", f"{root}/counts", f"{root}/checkpoint").awaitTermination()
+    counts = read_latest(spark, f"{root}/counts")
+    if counts is None:
+        return spark.createDataFrame([], "city string, category string, count bigint")
+    return counts.orderBy("city", "category")
+
+
+def stream_daily_pollution_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily pollution means maintained by a stream, late samples included."""
+    root = fresh_dir(spark, "streams/daily_pollution_mean")
+    src = streaming_sources.pollution_stream(spark, _landing(data_dir, "pollution_raw"))
+    st_pollution.start_daily_mean(src, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    table = read_latest(spark, f"{root}/table")
+    if table is None:
+        return reports.daily_pollution(src.sparkSession.createDataFrame([], struct_of(POLLUTION_KNOWN)), how="mean")
+    return table.orderBy("city", "day")
+
+
+def stream_weather_pollution_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather-pollution hourly pairs produced by a stream-stream join."""
+    root = fresh_dir(spark, "streams/weather_pollution_join")
+    w = streaming_sources.weather_stream(spark, _landing(data_dir, "weather_raw"))
+    p = streaming_sources.pollution_stream(spark, _landing(data_dir, "pollution_raw"))
+    st_join.start_hourly_join(w, p, f"{root}/pairs", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/pairs")
+
+
+def stream_recent_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three-feed recent-data table fed by a stream; the last day before the newest row."""
+    root = fresh_dir(spark, "streams/recent_traffic")
+    w = streaming_sources.weather_stream(spark, _landing(data_dir, "weather_raw"))
+    p = streaming_sources.pollution_stream(spark, _landing(data_dir, "pollution_raw"))
+    i = streaming_sources.incident_stream(spark, _landing(data_dir, "incidents_raw"))
+    st_recent.start_recent_store(w, p, i, f"{root}/store", f"{root}/checkpoint").awaitTermination()
+    return st_recent.read_recent(spark, f"{root}/store")
+
+
+# ---- publication ---------------------------------------------------------------
+
+def publish_result_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the four reports as session views; returns each view's row count."""
+    w, p, i = _weather(spark, data_dir), _pollution(spark, data_dir), _incidents(spark, data_dir)
+    sinks.publish_view(reports.weather_pollution_hourly(w, p), reports.VIEW_WEATHER_POLLUTION)
+    sinks.publish_view(reports.incident_category_counts(i), reports.VIEW_INCIDENT_COUNTS)
+    sinks.publish_view(reports.daily_weather(w), reports.VIEW_DAILY_WEATHER)
+    sinks.publish_view(reports.daily_pollution(p), reports.VIEW_DAILY_POLLUTION)
+    views = [reports.VIEW_WEATHER_POLLUTION, reports.VIEW_INCIDENT_COUNTS, reports.VIEW_DAILY_WEATHER,
+             reports.VIEW_DAILY_POLLUTION]
+    return spark.sql(" UNION ALL ".join(f"SELECT '{v}' AS view, count(*) AS rows FROM {v}" for v in views))
+
+
+def demo_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the four reports with the scenario's arguments, query each through SQL,
+    show it, and export it as a CSV folder. Returns one row per report with the
+    SQL result's row count and export folder."""
+    w, p, i = _weather(spark, data_dir), _pollution(spark, data_dir), _incidents(spark, data_dir)
+    sinks.publish_view(reports.weather_pollution_hourly(
+        w, p, cities=SCENARIO_CITIES, start=SCENARIO_HOURLY_START, end=SCENARIO_HOURLY_END),
+        reports.VIEW_WEATHER_POLLUTION)
+    sinks.publish_view(reports.incident_category_counts(i, cities=SCENARIO_CITIES), reports.VIEW_INCIDENT_COUNTS)
+    sinks.publish_view(reports.daily_weather(
+        w, SCENARIO_WEATHER_MEASURES, start=SCENARIO_DAY_START, end=SCENARIO_DAY_END, how="mean"),
+        reports.VIEW_DAILY_WEATHER)
+    sinks.publish_view(reports.daily_pollution(
+        p, SCENARIO_POLLUTION_MEASURES, cities=SCENARIO_CITIES, start=SCENARIO_DAY_START, end=SCENARIO_DAY_END),
+        reports.VIEW_DAILY_POLLUTION)
+    city_list = ", ".join(f"'{c}'" for c in SCENARIO_CITIES)
+    statements = {
+        reports.VIEW_WEATHER_POLLUTION: SCENARIO_DATE_CUTOFF_SQL,
+        reports.VIEW_INCIDENT_COUNTS: f"SELECT * FROM {reports.VIEW_INCIDENT_COUNTS}",
+        reports.VIEW_DAILY_WEATHER: f"SELECT * FROM {reports.VIEW_DAILY_WEATHER} WHERE city IN ({city_list})",
+        reports.VIEW_DAILY_POLLUTION: f"SELECT * FROM {reports.VIEW_DAILY_POLLUTION}",
+    }
+    root = fresh_dir(spark, "exports/demo")
+    summary = []
+    for view, sql in statements.items():
+        result = spark.sql(sql)
+        result.show()
+        table = spark.table(view)
+        folder = f"{root}/{view}"
+        sinks.export_csv(table, folder)
+        summary.append(spark.read.schema(table.schema).option("header", True).csv(folder).select(
+            F.lit(view).alias("report"), F.lit(folder).alias("export"), F.lit(1).alias("_one")))
+    out = summary[0]
+    for s in summary[1:]:
+        out = out.unionByName(s)
+    return out.groupBy("report", "export").agg(F.count("_one").alias("exported_rows"))
+
+
+def upsert_incident_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all incident messages into a fresh incident state table keyed by id."""
+    root = fresh_dir(spark, "tables/incident_state")
+    return merge_incident_state(spark, _messages(spark, data_dir), root)

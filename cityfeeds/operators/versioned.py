@@ -1,0 +1,59 @@
+"""Tables published as committed versions.
+
+A writer never deletes or overwrites: each publication goes to a new folder
+``v=<number>-<tag>`` and becomes visible once its ``_COMMITTED`` marker is
+written. Readers take the committed folder with the highest number. A
+writer that dies half-way leaves an uncommitted folder nobody reads; a
+replayed micro-batch publishes the same number again, which is equivalent.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+MARKER = "_COMMITTED"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """``(number, folder)`` of every committed version under ``root``, ascending."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    jvm = spark.sparkContext._jvm
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("v=")):
+            continue
+        folder = status.getPath().toString()
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(folder + "/" + MARKER)):
+            number = int(name[2:].split("-", 1)[0])
+            out.append((number, folder))
+    return sorted(out)
+
+
+def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed version, or ``None`` before the first publication."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        return None
+    return spark.read.parquet(versions[-1][1])
+
+
+def publish_version(df: DataFrame, root: str, number: int) -> str:
+    """Write ``df`` as version ``number`` under ``root`` and commit it."""
+    spark = df.sparkSession
+    folder = f"{root.rstrip('/')}/v={number:012d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(folder)
+    fs, _ = _fs(spark, folder)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder + "/" + MARKER)
+    fs.create(marker, False).close()
+    return folder
