@@ -1,4 +1,13 @@
-"""Representative point of an incident geometry."""
+"""Representative point of an incident geometry.
+
+``geometry.coordinates`` is either a point ``[lon, lat]`` (extra numbers such
+as an altitude are ignored) or a line ``[[lon, lat], ...]``, whose
+representative point is its vertex at zero-based index ``n // 2`` - not a
+centroid. Anything else (empty, too short, nested deeper, not JSON) gives
+no point. The outer array is parsed with raw element texts and only the
+chosen element is parsed as numbers, so long lines are not parsed vertex by
+vertex.
+"""
 
 from __future__ import annotations
 
@@ -6,19 +15,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def representative_point(coordinates_json: Column | str) -> Column:
-    """``struct(lon, lat)`` from the JSON text of ``geometry.coordinates``.
-
-    A flat array of at least two numbers is the point itself (extra numbers
-    such as an altitude are ignored). A non-empty array of such arrays (a
-    line) gives its vertex at zero-based index ``n // 2`` - not a centroid.
-    Anything else (empty, too short, nested deeper, not JSON) gives NULL.
-    """
-    text = F.col(coordinates_json) if isinstance(coordinates_json, str) else coordinates_json
-    flat = F.from_json(text, "array<double>")
-    line = F.from_json(text, "array<array<double>>")
-    vertex = F.get(line, F.floor(F.size(line) / 2).cast("int"))
-    point = F.when(F.size(flat) >= 2, flat).otherwise(F.when(F.size(line) >= 1, vertex))
-    lon = F.get(point, 0)
-    lat = F.get(point, 1)
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def coordinate_items(coordinates_json: Column | str) -> Column:
+    """The outer array of the coordinates as raw element texts."""
+    return F.from_json(_col(coordinates_json), "array<string>")
+
+
+def chosen_point(items: Column | str) -> Column:
+    """The point's numbers: the middle vertex of a line, or the array itself."""
+    it = _col(items)
+    n = F.size(it)
+    is_line = F.startswith(F.ltrim(F.get(it, 0)), F.lit("["))
+    text = F.when(is_line, F.get(it, F.floor(n / 2).cast("int"))).otherwise(
+        F.concat(F.lit("["), F.array_join(it, ","), F.lit("]"))
+    )
+    return F.when(n >= 1, F.from_json(text, "array<double>"))
+
+
+def point_struct(numbers: Column | str) -> Column:
+    """``struct(lon, lat)`` from the first two numbers, NULL unless both exist."""
+    p = _col(numbers)
+    lon, lat = F.get(p, 0), F.get(p, 1)
     return F.when(lon.isNotNull() & lat.isNotNull(), F.struct(lon.alias("lon"), lat.alias("lat")))
+
+
+def representative_point(coordinates_json: Column | str) -> Column:
+    """``struct(lon, lat)`` of the coordinates JSON text, or NULL."""
+    return point_struct(chosen_point(coordinate_items(coordinates_json)))

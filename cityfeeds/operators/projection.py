@@ -81,3 +81,16 @@ def filter_day_range(df: DataFrame, day: Column | str, start: Bound, end: Bound)
     d = F.col(day) if isinstance(day, str) else day
     midnight = F.timestamp_seconds(F.unix_date(d).cast("long") * 86400)
     return df.where(midnight.between(bound_literal(start), bound_literal(end)))
+
+
+def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns``, each computed exactly once per row.
+
+    Catalyst normally inlines a column's expression into every later use
+    and into filters pushed below it, which multiplies expensive work such
+    as JSON parsing. Producing the columns through a one-element generator
+    (``inline(array(struct(...)))``) keeps them a single computed value that
+    later expressions and filters only read.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))

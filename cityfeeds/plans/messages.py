@@ -2,17 +2,20 @@
 and summarise delivery.
 
 A message is one JSON object whose keys are flat and contain literal dots
-(``properties.id``, ``geometry.coordinates``...). Parsing is one ``from_json``
-per row with back-quoted dotted field names; no Python runs per message.
+(``properties.id``, ``geometry.coordinates``...). Each payload is parsed once
+into the needed dotted keys; no Python runs per message.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
 from pyspark.sql import types as T
 
-from cityfeeds.functions import parse_instant, representative_point
+from cityfeeds.functions import parse_instant
+from cityfeeds.functions.geometry import chosen_point, coordinate_items, point_struct
+from cityfeeds.operators.projection import with_columns_once
 from cityfeeds.schemas import MESSAGE_FIELDS, MESSAGE_GEOMETRY_KEY
 
 REQUIRED_KEYS = (
@@ -38,10 +41,6 @@ _PAYLOAD_SCHEMA = T.StructType([
 RECORD_COLUMNS = ("id", "iconCat", "magnitudeOfDelay", "start", "end", "lon", "lat", "city")
 
 
-def _field(obj, key: str):
-    return obj.getField(key)
-
-
 def classify_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """All input columns plus the record fields and ``reason`` (NULL when accepted).
 
@@ -50,29 +49,34 @@ def classify_messages(messages: DataFrame, payload: str = "payload") -> DataFram
     or a start/end text that is not an ISO-8601 instant. Explicit NULLs in
     other keys are accepted.
     """
+    # Each parse runs once per row: the payload into the needed keys plus the
+    # list of keys present, then the coordinates' outer array, then the one
+    # chosen point.
     obj = F.from_json(F.col(payload), _PAYLOAD_SCHEMA)
-    keys = F.json_object_keys(F.col(payload))
-    missing = F.array_except(F.array(*[F.lit(k) for k in REQUIRED_KEYS]), keys)
-    start_text = _field(F.col("_obj"), "properties.startTime")
-    end_text = _field(F.col("_obj"), "properties.endTime")
-    parsed = messages.withColumn("_obj", obj).withColumn("_keys", keys).withColumn(
-        "_pt", representative_point(_field(F.col("_obj"), MESSAGE_GEOMETRY_KEY))
-    ).withColumn("_start", parse_instant(start_text)).withColumn("_end", parse_instant(end_text))
+    parsed = with_columns_once(messages, {"_obj": obj, "_keys": F.json_object_keys(F.col(payload))})
+    o = F.col("_obj")
+    parsed = with_columns_once(parsed, {"_items": coordinate_items(o.getField(MESSAGE_GEOMETRY_KEY))})
+    parsed = with_columns_once(parsed, {"_nums": chosen_point("_items")})
+    parsed = parsed.withColumn("_pt", point_struct("_nums"))
+    missing = F.array_except(F.array(*[F.lit(k) for k in REQUIRED_KEYS]), F.col("_keys"))
+    start_text = o.getField("properties.startTime")
+    end_text = o.getField("properties.endTime")
+    start, end = parse_instant(start_text), parse_instant(end_text)
     reason = (
         F.when(F.col("_keys").isNull(), F.lit("not a JSON object"))
         .when(F.size(missing) > 0, F.concat(F.lit("missing key: "), F.array_join(missing, ", ")))
         .when(F.col("_pt").isNull(), F.lit("coordinates give no point"))
-        .when(start_text.isNotNull() & F.col("_start").isNull(), F.lit("unreadable startTime"))
-        .when(end_text.isNotNull() & F.col("_end").isNull(), F.lit("unreadable endTime"))
+        .when(start_text.isNotNull() & start.isNull(), F.lit("unreadable startTime"))
+        .when(end_text.isNotNull() & end.isNull(), F.lit("unreadable endTime"))
     )
-    fields = {v: _field(F.col("_obj"), k) for k, v in MESSAGE_FIELDS.items()}
+    fields = {v: o.getField(k) for k, v in MESSAGE_FIELDS.items()}
     return parsed.select(
         *messages.columns,
         fields["id"].alias("id"),
-        fields["iconCat"].alias("iconCat"),
-        fields["magnitudeOfDelay"].alias("magnitudeOfDelay"),
-        F.col("_start").alias("start"),
-        F.col("_end").alias("end"),
+        fields["iconCat"].cast("int").alias("iconCat"),
+        fields["magnitudeOfDelay"].cast("int").alias("magnitudeOfDelay"),
+        start.alias("start"),
+        end.alias("end"),
         F.col("_pt.lon").alias("lon"),
         F.col("_pt.lat").alias("lat"),
         fields["city"].alias("city"),
