@@ -2,10 +2,12 @@
 from incident messages.
 
 The table is published in versions (see ``operators.versioned``). A merge
-reads the current version, folds the new messages in and publishes the next
-version. Folding is a ``max`` over (received_at, msg_seq) and a set union of
-delivery offsets, both idempotent and order-free, so merging the same
-messages again, or in another order or batching, gives the same table.
+folds the new messages into the delivery history (one row per id and
+offset, a set union) and derives the state from it: the ``max`` over
+(received_at, msg_seq) and the count of offsets. Both are idempotent and
+order-free, so merging the same messages again, or in another order or
+batching, gives the same table. Both tables are published as new versions,
+which also cuts the lineage between merges.
 """
 
 from __future__ import annotations
@@ -32,28 +34,20 @@ def merge_incident_state(spark: SparkSession, messages: DataFrame, table_root: s
     ids are left out.
     """
     recs = normalize_messages(messages, keep=("msg_seq", "received_at")).where(F.col("id").isNotNull())
-    new_latest = recs.groupBy("id").agg(F.max(_latest_struct()).alias("latest"))
-    new_seen = recs.select("id", "msg_seq")
-
-    state_root, seen_root = f"{table_root}/state", f"{table_root}/seen"
-    prev_state = read_latest(spark, state_root)
-    prev_seen = read_latest(spark, seen_root)
-    if prev_state is not None:
-        new_latest = new_latest.unionByName(prev_state.select("id", _latest_struct().alias("latest")))
-    if prev_seen is not None:
-        new_seen = new_seen.unionByName(prev_seen)
-
+    history_root, state_root = f"{table_root}/history", f"{table_root}/state"
+    previous = read_latest(spark, history_root)
+    if previous is not None:
+        recs = recs.unionByName(previous)
+    # Copies of a delivery share (id, msg_seq) and are identical, so keeping
+    # one of each is exact; the dedup aggregates partially before its shuffle.
+    history = recs.dropDuplicates(["id", "msg_seq"]).repartition("id")
     versions = committed_versions(spark, state_root)
     number = versions[-1][0] + 1 if versions else 0
-    seen_folder = publish_version(new_seen.distinct().repartition("id"), seen_root, number)
-    seen = spark.read.parquet(seen_folder)
-    reports = seen.groupBy("id").agg(F.count(F.lit(1)).alias("reports"))
-    latest = new_latest.groupBy("id").agg(F.max("latest").alias("latest"))
-    state = latest.join(reports, "id").select(
-        "id", "latest.msg_seq", "latest.received_at", *[f"latest.{c}" for c in STATE_FIELDS], "reports"
-    )
-    folder = publish_version(state, state_root, number)
-    return spark.read.parquet(folder)
+    history = spark.read.parquet(publish_version(history, history_root, number))
+    state = history.groupBy("id").agg(
+        F.max(_latest_struct()).alias("latest"), F.count(F.lit(1)).alias("reports")
+    ).select("id", "latest.msg_seq", "latest.received_at", *[f"latest.{c}" for c in STATE_FIELDS], "reports")
+    return spark.read.parquet(publish_version(state, state_root, number))
 
 
 def current_incident_state(spark: SparkSession, table_root: str) -> DataFrame | None:
