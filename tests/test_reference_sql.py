@@ -1,5 +1,7 @@
 """Every job with reference SQL returns the same rows as DuckDB on that SQL."""
 
+import os
+
 import pytest
 
 from cityfeeds import jobs
@@ -28,10 +30,8 @@ def test_job_matches_reference_sql(spark, sf001, name):
     assert_same(df, sf001, reference_sql(name), ordered_by=SORTED_BY.get(name, 0))
 
 
-@pytest.mark.parametrize("name", ["weather_pollution_hourly", "incident_category_counts", "daily_pollution_mean",
-                                  "normalize_incident_messages", "incident_report_history", "weather_feed_coverage"])
+@pytest.mark.parametrize("name", reference_sql_names())
 def test_job_matches_reference_sql_on_odd_rows(spark, name):
-    import os
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     df = getattr(jobs, name)(spark, odd)
     assert_same(df, odd, reference_sql(name))
