@@ -473,3 +473,8 @@ def upsert_incident_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all incident messages into a fresh incident state table keyed by id."""
     root = fresh_dir(spark, "tables/incident_state")
     return merge_incident_state(spark, _messages(spark, data_dir), root)
+
+
+def weather_pollution_pairs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of the hourly weather-pollution join per city and day, from pre-aggregated counts."""
+    return reports.hourly_pairs_by_day(_weather(spark, data_dir), _pollution(spark, data_dir))

@@ -209,3 +209,33 @@ def daily_quantiles(pollution_raw: DataFrame, measure: str, accuracy: int = 1000
         .agg(F.count(measure).alias("n"), q.alias("_q"))
     )
     return out.select("city", "day", "n", F.col("_q")[0].alias(f"p50_{measure}"), F.col("_q")[1].alias(f"p95_{measure}"))
+
+
+def hourly_pairs_by_day(weather_raw: DataFrame, pollution_raw: DataFrame) -> DataFrame:
+    """How many rows the hourly join yields per city and day, without running it.
+
+    Each side is first counted per (city, half-past hour) - a partial
+    aggregation that shrinks both feeds to one row per key - and only those
+    counts are joined: m weather rows and n samples of a key give m*n pairs.
+    Columns: city, day, weather_rows and samples that found a partner, pairs.
+    Sorted by city, day.
+    """
+    w = (
+        weather_raw.select("city", parse_slot_time("time").alias("time"))
+        .where(F.pmod(F.unix_seconds("time"), F.lit(3600)) == 1800)
+        .groupBy("city", "time").agg(F.count(F.lit(1)).alias("m"))
+    )
+    p = (
+        pollution_raw.select("city", half_past_anchor("timestamp").alias("time"))
+        .groupBy("city", "time").agg(F.count(F.lit(1)).alias("n"))
+    )
+    keyed = w.join(p, ["city", "time"], "inner")
+    return (
+        keyed.groupBy("city", epoch_utc_day(F.unix_seconds("time")).alias("day"))
+        .agg(
+            F.sum("m").alias("weather_rows"),
+            F.sum("n").alias("samples"),
+            F.sum(F.col("m") * F.col("n")).alias("pairs"),
+        )
+        .orderBy("city", "day")
+    )

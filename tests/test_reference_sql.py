@@ -21,6 +21,7 @@ SORTED_BY = {
     "daily_pollution_max": 2,
     "daily_weather_detail": 2,
     "daily_pollution_detail": 2,
+    "weather_pollution_pairs_by_day": 2,
 }
 
 
