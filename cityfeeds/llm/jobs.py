@@ -9,6 +9,7 @@ from cityfeeds.llm.personal_data import personal_data, personal_data_digests
 from cityfeeds.llm.piece_encoding import default_model, encode_pieces
 from cityfeeds.llm.quality_rules import quality_verdicts
 from cityfeeds.llm.source_mix import mix_sources
+from cityfeeds.llm.vector_duplicates import vector_duplicates
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,3 +44,8 @@ def piece_encoding(spark: SparkSession, data_dir: str, model_file: str | None =
     variable TOKENIZER_DIR names, unless ``model_file`` says otherwise.
     """
     return encode_pieces(_table(spark, data_dir, "documents"), model_file or default_model())
+
+
+def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between embeddings of one label with a cosine of 0.98 or more, and their groups."""
+    return vector_duplicates(_table(spark, data_dir, "embeddings"), 0.98)
