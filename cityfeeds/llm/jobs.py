@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cityfeeds.llm.near_duplicates import near_duplicates
 from cityfeeds.llm.personal_data import personal_data, personal_data_digests
 from cityfeeds.llm.piece_encoding import default_model, encode_pieces
 from cityfeeds.llm.quality_rules import quality_verdicts
 from cityfeeds.llm.source_mix import mix_sources
+from cityfeeds.llm.toxicity import toxicity_scores
 from cityfeeds.llm.vector_duplicates import vector_duplicates
 
 
@@ -49,3 +51,10 @@ def piece_encoding(spark: SparkSession, data_dir: str, model_file: str | None =
 def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links between embeddings of one label with a cosine of 0.98 or more, and their groups."""
     return vector_duplicates(_table(spark, data_dir, "embeddings"), 0.98)
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a third of the documents, by checksum of the id, teaches nothing."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = toxicity_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), held_out)
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
