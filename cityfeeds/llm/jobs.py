@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityfeeds.llm.near_duplicates import near_duplicates
+from cityfeeds.llm.page_text import page_texts
 from cityfeeds.llm.personal_data import personal_data, personal_data_digests
 from cityfeeds.llm.piece_encoding import default_model, encode_pieces
 from cityfeeds.llm.quality_rules import quality_verdicts
@@ -58,3 +59,8 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     scored = toxicity_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), held_out)
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without menus, adverts, comments and markup."""
+    return page_texts(_table(spark, data_dir, "pages"))
