@@ -11,6 +11,7 @@ from cityfeeds.llm.personal_data import personal_data, personal_data_digests
 from cityfeeds.llm.piece_encoding import default_model, encode_pieces
 from cityfeeds.llm.quality_rules import quality_verdicts
 from cityfeeds.llm.source_mix import mix_sources
+from cityfeeds.llm.text_likelihood import text_likelihoods
 from cityfeeds.llm.toxicity import toxicity_scores
 from cityfeeds.llm.vector_duplicates import vector_duplicates
 
@@ -64,3 +65,8 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, without menus, adverts, comments and markup."""
     return page_texts(_table(spark, data_dir, "pages"))
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of them, by checksum of the id, teaches nothing."""
+    return text_likelihoods(_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2, group="lang")
