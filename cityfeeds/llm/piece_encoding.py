@@ -15,6 +15,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from cityfeeds.llm import words
 
 SPACE = "▁"
 _NONE = np.int64(1) << 40
-_KEPT_SEGMENTS = 200_000
-_KEPT_LENGTH = 64
+_KEPT_SEGMENTS = 300_000
+_AT_ONCE = 8192
 
 
 class PieceEncoder:
@@ -49,6 +50,8 @@ class PieceEncoder:
         self.chars = {c: n for n, c in enumerate(sorted({c for p in self.ids for c in p}))}
         symbol = {p: i for p, i in self.ids.items()} | {c: count + n for c, n in self.chars.items() if c not in self.ids}
         self.symbol = symbol
+        self.names = {v: k for k, v in symbol.items() if v >= count}
+        self.written = [str(i) for i in range(count)]
         merges = [(symbol[p[:k]], symbol[p[k:]], rank[i], i) for p, i in self.ids.items() for k in range(1, len(p)) if p[:k] in symbol and p[k:] in symbol]
         table = np.array(merges, dtype=np.int64).reshape(-1, 4)
         keys = (table[:, 0] << 24) | table[:, 1]
@@ -97,10 +100,12 @@ class PieceEncoder:
                 break
         return ranks
 
-    def encode_segments(self, segments: list[str]) -> list[list[int]]:
+    def encode_segments(self, segments: list[str]) -> list[tuple[int, ...]]:
         """Piece ids of each segment."""
-        if not segments:
-            return []
+        parts = (segments[k : k + _AT_ONCE] for k in range(0, len(segments), _AT_ONCE))
+        return [ids for part in parts for ids in self._encode_part(part)]
+
+    def _encode_part(self, segments: list[str]) -> list[tuple[int, ...]]:
         lengths = np.fromiter(map(len, segments), dtype=np.int64, count=len(segments))
         text = "".join(segments)
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
@@ -145,16 +150,15 @@ class PieceEncoder:
             ranks[near] = self._pair_ranks(symbols[near], symbols[near + 1])
         symbols, owner = np.concatenate(done_symbols), np.concatenate(done_owner)
         order = np.argsort(owner, kind="stable")
-        symbols = symbols[order].tolist()
-        ends = np.cumsum(np.bincount(owner, minlength=len(segments))).tolist()
-        out, first = [], 0
-        names = {v: k for k, v in self.symbol.items() if v >= self.count} | {unknown + n: chr(c) for n, c in enumerate(kinds.tolist())}
-        for last in ends:
-            ids = symbols[first:last]
-            if max(ids) >= self.count:
-                ids = [x for i in ids for x in ([i] if i < self.count else [self.bytes[b] for b in names[i].encode("utf-8", "replace")])]
-            out.append(ids)
-            first = last
+        symbols = symbols[order]
+        ends = np.cumsum(np.bincount(owner, minlength=len(segments)))
+        spelled = set(np.searchsorted(ends, np.flatnonzero(symbols >= self.count), side="right").tolist())
+        flat, ends = tuple(symbols.tolist()), ends.tolist()
+        out = [flat[first:last] for first, last in zip([0, *ends], ends, strict=False)]
+        if spelled:  # characters that no piece holds become bytes
+            names = self.names | {unknown + n: chr(c) for n, c in enumerate(kinds.tolist())}
+            for k in spelled:
+                out[k] = tuple(x for i in out[k] for x in ([i] if i < self.count else [self.bytes[b] for b in names[i].encode("utf-8", "replace")]))
         return out
 
     def normalized(self, text: str) -> str:
@@ -167,20 +171,18 @@ class PieceEncoder:
 def _encode(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model)
-        known: dict[str, tuple[list[int], str]] = {}
-        for batch in words.slices(batches, size=2 << 20):
+        known: dict[str, tuple[int, ...]] = {}
+        for batch in words.slices(batches):
             cut = [encoder.segments(encoder.normalized(t or "")) for t in batch.column("text").to_pylist()]
-            fresh = list({s for x in cut for s in x if s not in known})
-            local = known if len(known) + len(fresh) < _KEPT_SEGMENTS else {s: known[s] for x in cut for s in x if s in known}
-            for segment, ids in zip(fresh, encoder.encode_segments(fresh), strict=True):
-                local[segment] = (ids, ",".join(map(str, ids)))
-            known = {k: v for k, v in local.items() if len(k) < _KEPT_LENGTH} if local is not known else known
+            if len(known) > _KEPT_SEGMENTS:
+                known = {}
+            fresh = list(set(chain.from_iterable(cut)) - known.keys())
+            known.update(zip(fresh, encoder.encode_segments(fresh), strict=True))
             sizes, digests, decoded = [], [], []
             for segments in cut:
-                found = [local[s] for s in segments]
-                ids = [i for x in found for i in x[0]]
+                ids = list(chain.from_iterable(map(known.__getitem__, segments)))
                 sizes.append(len(ids))
-                digests.append(hashlib.sha256(",".join([x[1] for x in found]).encode()).hexdigest())
+                digests.append(hashlib.sha256(",".join(map(encoder.written.__getitem__, ids)).encode()).hexdigest())
                 decoded.append(hashlib.sha256(encoder.decode(ids).encode("utf-8", "replace")).hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())],
