@@ -22,6 +22,7 @@ PAGES: list[list[str]] = [
         Main("<p>A ferry will run every hour from next week.</p></article>"),
         "<aside><h3>Related</h3><a href='/1'>Old pier closes</a> <a href='/2'>Storm warning for the north</a></aside>",
         "<section id='comments'><h3>Comments</h3><p>Great news, I will be there with my family on Sunday.</p></section>",
+        "<p>Follow us on the radio every morning, and on paper every Friday.</p>",
         "<footer>&copy; Harbour Daily. All rights reserved. Contact us.</footer></body>",
     ],
     [

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from cityfeeds.llm.page_samples import PAGES, Main
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.S)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z|["'][^>]*(?:>|\Z))""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 # Elements whose content is never text of the page.
@@ -48,7 +48,7 @@ PART_WORDS = {
     "main": {"article", "content", "entry", "main", "post", "story"},
 }
 
-MOST_COST = -5.0
+MOST_COST = -2.0
 
 
 @cache
@@ -117,6 +117,19 @@ def pieces(page: str) -> Iterator[Piece]:
         yield Piece(tag.start(), name, None, (False, False), block)
 
 
+def placed(page: str) -> list[Piece]:
+    """The pieces; where marked articles hold most of the free text, the rest of it stands ``beside`` them."""
+    found = list(pieces(page))
+    words = Counter()
+    for p in found:
+        words[p.kind.split()[0]] += len(p.words or ())
+    if words["main"] > words["plain"]:
+        for p in found:
+            if p.words is not None:
+                p.kind = p.kind.replace("plain", "beside")
+    return found
+
+
 @dataclass
 class Weights:
     """Score of a word by its place, and of a tag by its name."""
@@ -135,14 +148,14 @@ def learn(pages: list[list[str]]) -> Weights:
         for part in page:
             total += len(part)
             ends.append((total, isinstance(part, Main)))
-        for piece in pieces("".join(page)):
+        for piece in placed("".join(page)):
             main = next((m for last, m in ends if piece.at < last), False)
             if piece.words is None:
                 tags[main][piece.kind] += 1
             else:
                 seen[main][piece.kind] += len(piece.words)
     odds = lambda c, k: math.log((c[True][k] + 0.5) / (c[False][k] + 0.5))
-    places = [p + link for p in ("plain", *PART_WORDS) for link in ("", " link")]
+    places = [p + link for p in ("plain", "beside", *PART_WORDS) for link in ("", " link")]
     return Weights(
         {k: odds(seen, k) if seen[True][k] + seen[False][k] else odds(seen, k.removesuffix(" link")) for k in places},
         {k: min(-0.05, max(-1.0, odds(tags, k) / 4 - 0.1)) for k in tags[True] | tags[False]},
@@ -151,7 +164,7 @@ def learn(pages: list[list[str]]) -> Weights:
 
 def main_text(page: str | None, weights: Weights) -> str:
     """The blocks of the main text, one a line; empty if no stretch of the page scores above zero."""
-    found = list(pieces(page or ""))
+    found = placed(page or "")
     best, best_range, total, first = 0.0, (0, 0), 0.0, 0
     for k, piece in enumerate(found):
         if piece.words is None:

@@ -22,8 +22,9 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-# One or two words, the last ending in a colon or equals sign (which may stand apart), then the value.
-LABELLED = r"(?:[\p{L}][\p{L}\p{N}_.-]{0,40}\x20)?[\p{L}][\p{L}\p{N}_.-]{0,40}\x20?[:=]\x20?[^\x20\x09-\x0D]++"
+# One or two words, the last ending in a colon or equals sign (which may stand apart), then the value,
+# which goes on over groups of digits.
+LABELLED = r"(?:[\p{L}][\p{L}\p{N}_.-]{0,40}\x20)?[\p{L}][\p{L}\p{N}_.-]{0,40}\x20?[:=]\x20?[^\x20\x09-\x0D]++(?:\x20[0-9().-]++)*+"
 _SPAN = "array<struct<start:long,end:long,value:string>>"
 
 
