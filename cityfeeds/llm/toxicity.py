@@ -126,7 +126,8 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, held_out: Column, p
     others = max(1, documents.count() - toxic)
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("drawn")), F.lit(1 << 30)) / float(1 << 30)
     confirmed = known.where("toxic = 1").where(drawn < positives / max(toxic, 1)).select("doc_id").withColumn("confirmed", F.lit(True))
-    sample = learned.join(confirmed, "doc_id", "left").where(F.col("confirmed") | (drawn < unlabelled / others))
+    # about ``positives`` ids, however many texts there are: no text moves to be drawn
+    sample = learned.join(F.broadcast(confirmed), "doc_id", "left").where(F.col("confirmed") | (drawn < unlabelled / others))
     # a confirmed text also stands for the hidden ones among the unlabelled
     sample = sample.select(F.coalesce("confirmed", F.lit(False)).alias("toxic"), "text", (drawn < unlabelled / others).alias("also"))
     found = sample.select((F.col("toxic").cast("int") + 2 * F.col("also").cast("int")).alias("toxic"), "text").mapInArrow(_features, "toxic int, words array<long>").toArrow()
