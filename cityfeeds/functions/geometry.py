@@ -24,14 +24,12 @@ def coordinate_items(coordinates_json: Column | str) -> Column:
     return F.from_json(_col(coordinates_json), "array<string>")
 
 
-def chosen_point(items: Column | str) -> Column:
+def chosen_point(items: Column | str, coordinates_json: Column | str) -> Column:
     """The point's numbers: the middle vertex of a line, or the array itself."""
     it = _col(items)
     n = F.size(it)
-    is_line = F.startswith(F.ltrim(F.get(it, 0)), F.lit("["))
-    text = F.when(is_line, F.get(it, F.floor(n / 2).cast("int"))).otherwise(
-        F.concat(F.lit("["), F.array_join(it, ","), F.lit("]"))
-    )
+    is_line = F.get(it, 0).rlike(r"^\s*\[\s*-?[0-9]")
+    text = F.when(is_line, F.get(it, F.floor(n / 2).cast("int"))).otherwise(_col(coordinates_json))
     return F.when(n >= 1, F.from_json(text, "array<double>"))
 
 
@@ -44,4 +42,4 @@ def point_struct(numbers: Column | str) -> Column:
 
 def representative_point(coordinates_json: Column | str) -> Column:
     """``struct(lon, lat)`` of the coordinates JSON text, or NULL."""
-    return point_struct(chosen_point(coordinate_items(coordinates_json)))
+    return point_struct(chosen_point(coordinate_items(coordinates_json), coordinates_json))

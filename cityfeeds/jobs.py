@@ -365,7 +365,9 @@ def recent_traffic_24h(spark: SparkSession, data_dir: str) -> DataFrame:
 # from an existing checkpoint.
 
 def _landing(data_dir: str, name: str) -> str:
-    return feeds.table_path(data_dir, name) + "*"
+    """A pattern that only this table matches; a stream takes a single file only by pattern."""
+    path = feeds.table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def stream_normalize_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

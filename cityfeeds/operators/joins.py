@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-import logging
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
-# Broadcast a dimension only below this many rows; above it, shuffle-join.
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def join_city_time(weather: DataFrame, pollution: DataFrame) -> DataFrame:
     """Inner equi-join on ``city`` and ``time``; one copy of each key is kept.
@@ -24,19 +18,12 @@ def join_city_time(weather: DataFrame, pollution: DataFrame) -> DataFrame:
     return weather.join(pollution, ["city", "time"], "inner")
 
 
-def with_dimension(fact: DataFrame, dim: DataFrame, on: list[str] | str, how: str = "left",
-                   max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join a fact table to a dimension, broadcasting the dimension only when its size is checked.
+def with_dimension(fact: DataFrame, dim: DataFrame, on: list[str] | str, how: str = "left") -> DataFrame:
+    """Join a fact table to a dimension.
 
-    A dimension under ``max_rows`` is broadcast, so a hot key of the fact
-    table never lands in one reducer. A larger dimension is shuffle-joined and
-    adaptive execution splits skewed partitions.
+    Spark broadcasts the dimension when its measured bytes are few; otherwise
+    both sides shuffle and adaptive execution splits skewed partitions.
     """
-    n = dim.count()
-    if n <= max_rows:
-        dim = F.broadcast(dim)
-    else:
-        log.info("dimension has %d rows; shuffle join", n)
     return fact.join(dim, on, how)
 
 
@@ -45,15 +32,14 @@ def _cell(v, size: float):
 
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame, *, lat: str = "lat", lon: str = "lon",
-                    cell_degrees: float | None = None, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                    cell_degrees: float | None = None) -> DataFrame:
     """Pair each point with every box that contains it (edges inclusive).
 
     A range join without a cross product: boxes are cut into grid cells of
     ``cell_degrees``, points are keyed by their cell, the two sides equi-join
     on the cell and the exact containment test runs on the candidates. The
     cell size defaults to the median box side so each box covers a few cells.
-    The exploded box side is broadcast when its row count is under
-    ``max_rows``; otherwise both sides shuffle on the cell key.
+    Spark broadcasts the box side when its bytes are few.
     Box columns ``minLat, minLon, maxLat, maxLon`` are required.
     """
     if cell_degrees is None:
@@ -69,11 +55,6 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, *, lat: str = "lat", lo
         .withColumn("_clat", F.explode(F.sequence(_cell(F.col("minLat"), cell_degrees), _cell(F.col("maxLat"), cell_degrees))))
         .withColumn("_clon", F.explode(F.sequence(_cell(F.col("minLon"), cell_degrees), _cell(F.col("maxLon"), cell_degrees))))
     )
-    n = cells.count()
-    if n <= max_rows:
-        cells = F.broadcast(cells)
-    else:
-        log.info("box grid has %d cells; shuffle join", n)
     keyed = points.withColumn("_clat", _cell(F.col(lat), cell_degrees)).withColumn("_clon", _cell(F.col(lon), cell_degrees))
     joined = keyed.join(cells, ["_clat", "_clon"], "inner").where(
         F.col(lat).between(F.col("minLat"), F.col("maxLat")) & F.col(lon).between(F.col("minLon"), F.col("maxLon"))

@@ -45,29 +45,28 @@ def classify_messages(messages: DataFrame, payload: str = "payload") -> DataFram
     """All input columns plus the record fields and ``reason`` (NULL when accepted).
 
     Rejected: text that is not one JSON object, a missing required key, or
-    coordinates that give no point (NULL, empty, too short, nested too deep),
-    or a start/end text that is not an ISO-8601 instant. Explicit NULLs in
-    other keys are accepted.
+    coordinates that give no point (NULL, empty, too short, nested too deep,
+    text instead of an array). Explicit NULLs in other keys are accepted; a
+    start or end that is no ISO-8601 instant becomes NULL.
     """
     # Each parse runs once per row: the payload into the needed keys plus the
     # list of keys present, then the coordinates' outer array, then the one
     # chosen point.
     obj = F.from_json(F.col(payload), _PAYLOAD_SCHEMA)
-    parsed = with_columns_once(messages, {"_obj": obj, "_keys": F.json_object_keys(F.col(payload))})
+    # Parsers stop after the first object; as the items of an array, whatever follows it shows.
+    values = F.json_array_length(F.concat(F.lit("["), F.col(payload), F.lit("]")))
+    as_text = F.col(payload).rlike(r'"geometry\.coordinates"\s*:\s*"')
+    parsed = with_columns_once(messages, {"_obj": obj, "_keys": F.json_object_keys(F.col(payload)), "_values": values})
     o = F.col("_obj")
     parsed = with_columns_once(parsed, {"_items": coordinate_items(o.getField(MESSAGE_GEOMETRY_KEY))})
-    parsed = with_columns_once(parsed, {"_nums": chosen_point("_items")})
+    parsed = with_columns_once(parsed, {"_nums": chosen_point("_items", o.getField(MESSAGE_GEOMETRY_KEY))})
     parsed = parsed.withColumn("_pt", point_struct("_nums"))
     missing = F.array_except(F.array(*[F.lit(k) for k in REQUIRED_KEYS]), F.col("_keys"))
-    start_text = o.getField("properties.startTime")
-    end_text = o.getField("properties.endTime")
-    start, end = parse_instant(start_text), parse_instant(end_text)
+    start, end = parse_instant(o.getField("properties.startTime")), parse_instant(o.getField("properties.endTime"))
     reason = (
-        F.when(F.col("_keys").isNull(), F.lit("not a JSON object"))
+        F.when(F.col("_keys").isNull() | ~F.col("_values").eqNullSafe(1), F.lit("not a JSON object"))
         .when(F.size(missing) > 0, F.concat(F.lit("missing key: "), F.array_join(missing, ", ")))
-        .when(F.col("_pt").isNull(), F.lit("coordinates give no point"))
-        .when(start_text.isNotNull() & start.isNull(), F.lit("unreadable startTime"))
-        .when(end_text.isNotNull() & end.isNull(), F.lit("unreadable endTime"))
+        .when(F.col("_pt").isNull() | as_text, F.lit("coordinates give no point"))
     )
     fields = {v: o.getField(k) for k, v in MESSAGE_FIELDS.items()}
     return parsed.select(

@@ -8,12 +8,15 @@ raw column so the scan skips row groups outside the window.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityfeeds.operators.projection import Bound, bound_literal
 from cityfeeds.operators.retention import ONE_DAY_SECONDS, retain_recent
 from cityfeeds.plans.feeds import pollution_measures, prepare_pollution, prepare_weather, weather_measures
+from cityfeeds.plans.reports import as_utc_datetime, slot_text
 from cityfeeds.schemas import INCIDENT_COLUMNS
 
 
@@ -24,9 +27,9 @@ def _epoch_bounds(as_of: Bound, ttl_seconds: int):
 
 def recent_weather(weather_raw: DataFrame, as_of: Bound, ttl_seconds: int = ONE_DAY_SECONDS) -> DataFrame:
     """Prepared weather rows whose slot time lies in the last ``ttl_seconds`` before ``as_of``."""
-    lo, hi = _epoch_bounds(as_of, ttl_seconds)
-    text_lo = F.date_format(F.timestamp_seconds(lo - 60), "yyyy-MM-dd'T'HH:mm")
-    text_hi = F.date_format(F.timestamp_seconds(hi + 60), "yyyy-MM-dd'T'HH:mm")
+    hi = as_utc_datetime(as_of)
+    text_lo = slot_text(hi - dt.timedelta(seconds=ttl_seconds + 60))
+    text_hi = slot_text(hi + dt.timedelta(seconds=60))
     pruned = weather_raw.where((F.col("time") >= text_lo) & (F.col("time") <= text_hi))
     return retain_recent(prepare_weather(pruned), "time", as_of, ttl_seconds)
 

@@ -37,7 +37,7 @@ VIEW_DAILY_WEATHER = "DailyWeatherData"
 VIEW_DAILY_POLLUTION = "DailyPollutionData"
 
 
-def _as_utc_datetime(bound: Bound) -> dt.datetime:
+def as_utc_datetime(bound: Bound) -> dt.datetime:
     if isinstance(bound, dt.datetime):
         if bound.tzinfo is not None:
             return bound.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -51,7 +51,7 @@ def _epoch(d: dt.datetime) -> int:
     return int(d.replace(tzinfo=dt.timezone.utc).timestamp())
 
 
-def _slot_text(d: dt.datetime) -> str:
+def slot_text(d: dt.datetime) -> str:
     return d.strftime("%Y-%m-%dT%H:%M")
 
 
@@ -77,10 +77,10 @@ def weather_pollution_hourly(
     p = filter_cities(pollution_raw.drop(*POLLUTION_DROPPED), cities)
     ranged = both_bounds(start, end)
     if ranged:
-        lo, hi = _as_utc_datetime(start), _as_utc_datetime(end)
+        lo, hi = as_utc_datetime(start), as_utc_datetime(end)
         # Pushable supersets on the raw columns; the exact test runs after parsing.
-        w = w.where((F.col("time") >= _slot_text(lo - dt.timedelta(minutes=1)))
-                    & (F.col("time") <= _slot_text(hi + dt.timedelta(minutes=1))))
+        w = w.where((F.col("time") >= slot_text(lo - dt.timedelta(minutes=1)))
+                    & (F.col("time") <= slot_text(hi + dt.timedelta(minutes=1))))
         p = p.where(F.col("timestamp").between(_epoch(lo) - 3600, _epoch(hi) + 3600))
     wm = weather_measures(weather_raw)
     pm = pollution_measures(pollution_raw)
@@ -131,7 +131,7 @@ def daily_weather(
     measures = list(measures) if measures is not None else weather_measures(weather_raw)
     df = filter_cities(weather_raw, cities)
     if both_bounds(start, end):
-        lo, hi = _as_utc_datetime(start), _as_utc_datetime(end)
+        lo, hi = as_utc_datetime(start), as_utc_datetime(end)
         df = df.where((F.col("time") >= lo.strftime("%Y-%m-%d"))
                       & (F.col("time") < (hi + dt.timedelta(days=1)).strftime("%Y-%m-%d")))
     detail = ("time",) if how is None else ()
@@ -155,7 +155,7 @@ def daily_pollution(
     measures = list(measures) if measures is not None else pollution_measures(pollution_raw)
     df = filter_cities(pollution_raw, cities)
     if both_bounds(start, end):
-        lo, hi = _as_utc_datetime(start), _as_utc_datetime(end)
+        lo, hi = as_utc_datetime(start), as_utc_datetime(end)
         df = df.where(F.col("timestamp").between(_epoch(lo), _epoch(hi) + 86400))
     detail = ("timestamp",) if how is None else ()
     cols = ["city", epoch_utc_day("timestamp").alias("day"), *measures]

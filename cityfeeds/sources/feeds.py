@@ -9,7 +9,6 @@ differ from the declared set is rejected; an empty folder gives an empty table.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,13 +34,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _detect_format(path: str) -> str:
+def _detect_format(spark: SparkSession, path: str) -> str:
     if path.endswith(".parquet"):
         return "parquet"
     if path.endswith(".csv"):
         return "csv"
-    if os.path.isdir(path):
-        names = [n for n in os.listdir(path) if not n.startswith((".", "_"))]
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(folder):
+        names = [f.getPath().getName() for f in fs.listStatus(folder)]
+        names = [n for n in names if not n.startswith((".", "_"))]
         if names and all(n.endswith(".csv") for n in names):
             return "csv"
     return "parquet"
@@ -95,11 +97,11 @@ def read_feed(
     fmt: str | None = None,
 ) -> DataFrame:
     """Read one feed folder or file with declared types."""
-    fmt = fmt or _detect_format(path)
+    fmt = fmt or _detect_format(spark, path)
     required = tuple(known) if required is None else required
     names = _header(spark, path, fmt)
     if names is None:
-        empty = struct_of({**{n: known[n] for n in required}, **(extra or {})})
+        empty = struct_of({**known, **(extra or {})})
         return spark.createDataFrame([], empty)
     schema = _typed_schema(names, known, extra, open_units, required, path)
     if fmt == "csv":
@@ -114,24 +116,30 @@ def read_feed(
 
 
 def read_weather(
-    spark: SparkSession, path: str, *, extra: dict[str, T.DataType] | None = None, fmt: str | None = None
+    spark: SparkSession, path: str, *, extra: dict[str, T.DataType] | None = None,
+    required: tuple[str, ...] | None = None, fmt: str | None = None,
 ) -> DataFrame:
     """Weather polls: ``city``, slot ``time`` text, measures, units, request metadata.
 
     The schema is open: ``*_units`` columns of any measure are accepted, and
-    the caller declares the type of measures not known here.
+    the caller declares the type of measures not known here. All known columns
+    must be there, unless ``required`` names fewer.
     """
     return read_feed(
-        spark, path, WEATHER_KNOWN, extra=extra, open_units=True, required=("city", "time"), fmt=fmt
+        spark, path, WEATHER_KNOWN, extra=extra, open_units=True, required=required, fmt=fmt
     )
 
 
 def read_pollution(
-    spark: SparkSession, path: str, *, extra: dict[str, T.DataType] | None = None, fmt: str | None = None
+    spark: SparkSession, path: str, *, extra: dict[str, T.DataType] | None = None,
+    required: tuple[str, ...] | None = None, fmt: str | None = None,
 ) -> DataFrame:
-    """Air-quality samples: ``city``, epoch ``timestamp``, nine measures, request point."""
+    """Air-quality samples: ``city``, epoch ``timestamp``, nine measures, request point.
+
+    All of them must be there, unless ``required`` names fewer.
+    """
     return read_feed(
-        spark, path, POLLUTION_KNOWN, extra=extra, required=("city", "timestamp"), fmt=fmt
+        spark, path, POLLUTION_KNOWN, extra=extra, required=required, fmt=fmt
     )
 
 

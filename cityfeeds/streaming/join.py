@@ -13,15 +13,13 @@ from cityfeeds.schemas import POLLUTION_DROPPED
 
 
 def start_hourly_join(weather: DataFrame, pollution: DataFrame, output_path: str, checkpoint_dir: str, *,
-                      lateness: str | None = None, available_now: bool = True,
+                      available_now: bool = True,
                       processing_time: str | None = None) -> StreamingQuery:
     """Stream-stream inner join on city and half-past hour into an exactly-once Parquet sink.
 
     Every pair is emitted once, in the micro-batch where its later row
-    arrives, however late either side is. Without ``lateness`` the join
-    keeps every row in state; with it (e.g. ``"3 days"``) both sides get an
-    event-time watermark and rows older than that are evicted - pairs whose
-    rows arrive further apart than ``lateness`` are then lost.
+    arrives, however late either side is. For that
+    the join keeps every row in state.
     """
     wm = weather_measures(weather)
     pm = pollution_measures(pollution)
@@ -31,9 +29,6 @@ def start_hourly_join(weather: DataFrame, pollution: DataFrame, output_path: str
     p = pollution.drop(*POLLUTION_DROPPED).select(
         F.col("city").alias("p_city"), half_past_anchor("timestamp").alias("p_time"), "timestamp", *pm
     )
-    if lateness:
-        w = w.withWatermark("w_time", lateness)
-        p = p.withWatermark("p_time", lateness)
     joined = w.join(p, (F.col("w_city") == F.col("p_city")) & (F.col("w_time") == F.col("p_time")), "inner")
     out = joined.select(F.col("w_city").alias("city"), F.col("w_time").alias("time"), *wm, "timestamp", *pm)
     sink = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)

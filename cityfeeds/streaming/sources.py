@@ -7,11 +7,14 @@ from pyspark.sql import types as T
 
 from cityfeeds.schemas import INCIDENT_KNOWN, MESSAGE_KNOWN, POLLUTION_KNOWN, WEATHER_KNOWN, struct_of
 
+# Files are found however long before the newest one they were written.
+ANY_AGE = "36500d"
+
 
 def stream_table(spark: SparkSession, path: str, schema: T.StructType, *, fmt: str = "parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """New files under ``path`` (a folder or glob) as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", ANY_AGE)
     if fmt == "csv":
         reader = reader.option("header", True).option("enforceSchema", False)
     if max_files_per_trigger:

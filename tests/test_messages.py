@@ -107,3 +107,13 @@ def test_category_count_stream_equals_batch_after_restarts(spark, sf001, tmp_pat
 def test_classify_keeps_input_columns(spark):
     df = _frame(spark, ITEMS[:1])
     assert classify_messages(df).columns[:3] == ["msg_seq", "received_at", "payload"]
+
+
+def test_odd_payloads(spark):
+    """Made-up messages whose coordinates or ends are almost right."""
+    good = _message(0, "a", 1, [10.0, 59.0])[1]
+    bad = [[10.0, None, 5.0], [None, 10.0, 59.0], ["10.0", "59.0"], "[10.0,59.0]", [[], [1.0, 2.0]]]
+    items = [_message(k, "a", 1, c) for k, c in enumerate(bad)] + [(10, good + " xyz"), (11, good + good), (12, good + "," + good)]
+    items += [_message(20, "a", 1, [10.0, 59.0, 3.0], start="soon"), (21, good + " ")]
+    accepted = {r.msg_seq: r for r in normalize_messages(_frame(spark, items)).collect()}
+    assert set(accepted) == {20, 21} and accepted[20].start is None and accepted[20].lat == 59.0

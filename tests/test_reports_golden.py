@@ -21,12 +21,12 @@ def feeds_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def weather(spark, feeds_dir):
-    return feeds.read_weather(spark, feeds_dir["weather"], fmt="csv")
+    return feeds.read_weather(spark, feeds_dir["weather"], fmt="csv", required=("city", "time"))
 
 
 @pytest.fixture(scope="module")
 def pollution(spark, feeds_dir):
-    return feeds.read_pollution(spark, feeds_dir["pollution"], fmt="csv")
+    return feeds.read_pollution(spark, feeds_dir["pollution"], fmt="csv", required=("city", "timestamp"))
 
 
 @pytest.fixture(scope="module")

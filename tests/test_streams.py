@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cityfeeds.operators.versioned import read_latest
 from cityfeeds.plans import reports
+from cityfeeds.plans.recent import recent_weather
 from cityfeeds.sources import feeds
 from cityfeeds.streaming import join as st_join
 from cityfeeds.streaming import pollution as st_pollution
@@ -58,3 +59,24 @@ def test_stream_join_pairs_rows_landed_in_different_batches(spark, sf001, tmp_pa
     assert got.count() == batch.count()
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
     assert got.where(F.col("city").isNull()).count() == 0
+
+
+def test_stream_takes_files_with_old_dates(spark, sf001, tmp_path):
+    src = pq.read_table(os.path.join(sf001, "pollution_raw.parquet"))
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "mean")
+    half = src.num_rows // 2
+    _land(src, landing, 0, half, "new")
+    _land(src, landing, half, src.num_rows, "old")
+    old = os.path.getmtime(os.path.join(landing, "part-new.parquet")) - 10 * 86400
+    os.utime(os.path.join(landing, "part-old.parquet"), (old, old))
+    st_pollution.start_daily_mean(pollution_stream(spark, landing), f"{root}/t", f"{root}/ck").awaitTermination()
+    expected = reports.daily_pollution(feeds.read_pollution(spark, os.path.join(sf001, "pollution_raw.parquet"))).count()
+    assert read_latest(spark, f"{root}/t").count() == expected
+
+
+def test_recent_weather_does_not_depend_on_the_session_zone(spark, sf001):
+    rows = set()
+    for zone in ("America/New_York", "Asia/Kolkata", "UTC"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        rows.add(recent_weather(feeds.read_weather(spark, os.path.join(sf001, "weather_raw.parquet")), "2025-11-30 12:00:00").count())
+    assert len(rows) == 1
