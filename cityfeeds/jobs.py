@@ -10,6 +10,8 @@ a new sub-folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +20,10 @@ from cityfeeds.operators.dedup import incident_survivors
 from cityfeeds.plans import incidents as inc
 from cityfeeds.plans import messages as msg
 from cityfeeds.plans import quality, reports
+from cityfeeds.plans.correlation import hourly_correlation
 from cityfeeds.plans.feeds import prepare_incidents, prepare_pollution, prepare_weather
 from cityfeeds.plans.recent import recent_incidents, recent_pollution, recent_traffic, recent_weather
 from cityfeeds.plans.state import merge_incident_state
-from cityfeeds.operators.versioned import read_latest
 from cityfeeds.schemas import INCIDENT_KNOWN, POLLUTION_KNOWN, struct_of
 from cityfeeds.session import fresh_dir
 from cityfeeds.sources import feeds, sinks
@@ -38,7 +40,7 @@ SCENARIO_HOURLY_START = "2025-10-01 18:30:00"
 SCENARIO_HOURLY_END = "2025-10-03 00:00:00"
 SCENARIO_DATE_CUTOFF_SQL = (
     "SELECT city, time, temperature_2m, rain, pm2_5, co, o3 FROM WeatherAndPollutionData "
-    "WHERE time <= CAST('2025-10-02 11:30:00' AS DATE)"
+    "WHERE unix_seconds(time) <= 86400L * unix_date(CAST('2025-10-02 11:30:00' AS DATE))"
 )
 SCENARIO_INCIDENT_START = "2025-10-01 00:00:00"
 SCENARIO_INCIDENT_END = "2025-10-15 00:00:00"
@@ -78,9 +80,8 @@ def _cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish_and_export(spark: SparkSession, df: DataFrame, view: str, name: str) -> DataFrame:
     """Register the report as a view and export it as a CSV folder.
 
-    The result is persisted (memory, spilling to disk) so the export and the
-    caller's read share one computation; lost blocks are recomputed from
-    lineage.
+    For small reports only: the result is persisted, so the export and the
+    caller's read share one computation.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     sinks.publish_view(df, view)
@@ -115,7 +116,8 @@ def city_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_pollution_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """All weather-pollution pairs by city and hour; published and exported."""
     df = reports.weather_pollution_hourly(_weather(spark, data_dir), _pollution(spark, data_dir))
-    return _publish_and_export(spark, df, reports.VIEW_WEATHER_POLLUTION, "weather_pollution_hourly")
+    sinks.export_csv(df, fresh_dir(spark, "exports/weather_pollution_hourly"))
+    return sinks.publish_view(df, reports.VIEW_WEATHER_POLLUTION)
 
 
 def weather_pollution_hourly_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +142,11 @@ def weather_pollution_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(20)
 
 
+def weather_pollution_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each weather measure with each pollution measure, per city."""
+    return hourly_correlation(_weather(spark, data_dir), _pollution(spark, data_dir))
+
+
 # ---- incident category counts ----------------------------------------------
 
 def incident_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,6 +269,16 @@ def incidents_with_start_weather(spark: SparkSession, data_dir: str) -> DataFram
     return inc.with_start_weather(_incidents(spark, data_dir), _weather(spark, data_dir))
 
 
+def incident_rates_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents of each category per observed hour of each weather code."""
+    return inc.rates_by_weather(_incidents(spark, data_dir), _weather(spark, data_dir))
+
+
+def pollution_by_incident_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean pollution of a city's hours by how many incidents start in them."""
+    return inc.pollution_by_load(_incidents(spark, data_dir), _pollution(spark, data_dir))
+
+
 def incidents_in_city_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident points paired with every city box containing them."""
     return inc.in_city_boxes(_incidents(spark, data_dir), _cities(spark, data_dir))
@@ -302,12 +319,18 @@ def weather_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- incident messages ---------------------------------------------------------
 
 def normalize_incident_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted incident messages as records; rejects are written to a quarantine folder."""
+    """Accepted incident messages as records.
+
+    Both kinds are written below ``accepted=true`` and ``accepted=false``; only
+    rejects keep their payload.
+    """
     messages = _messages(spark, data_dir)
-    classified = msg.classify_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
-    quarantine = classified.where(F.col("reason").isNotNull()).select(*messages.columns, "reason")
-    quarantine.write.mode("errorifexists").parquet(fresh_dir(spark, "quarantine/incident_messages"))
-    return classified.where(F.col("reason").isNull()).select("msg_seq", *msg.RECORD_COLUMNS)
+    accepted = F.col("reason").isNull()
+    payload = F.when(~accepted, F.col("payload"))
+    classified = msg.classify_messages(messages).withColumns({"payload": payload, "accepted": accepted})
+    out = fresh_dir(spark, "incident_messages")
+    classified.write.partitionBy("accepted").parquet(out)
+    return spark.read.schema(classified.schema).parquet(out).where("accepted").select("msg_seq", *msg.RECORD_COLUMNS)
 
 
 def incident_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,6 +356,14 @@ def incident_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.report_history(_messages(spark, data_dir))
 
 
+def incident_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report that changed its incident's category or magnitude."""
+    recs = msg.normalize_messages(_messages(spark, data_dir), keep=("msg_seq", "received_at"))
+    out = fresh_dir(spark, "incident_reports")  # written once, so that messages are parsed once
+    recs.write.parquet(out)
+    return inc.state_changes(spark.read.schema(recs.schema).parquet(out))
+
+
 # ---- recent-data window --------------------------------------------------------
 
 def recent_weather_24h(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,11 +413,8 @@ def stream_incident_category_counts(spark: SparkSession, data_dir: str) -> DataF
     """Distinct-incident counts per city and category kept current by a stateful stream."""
     root = fresh_dir(spark, "streams/incident_category_counts")
     src = streaming_sources.message_stream(spark, _landing(data_dir, "incident_messages"))
-    st_incidents.start_category_counts(src, f"{root}/survivors", f"{root}/counts", f"{root}/checkpoint").awaitTermination()
-    counts = read_latest(spark, f"{root}/counts")
-    if counts is None:
-        return spark.createDataFrame([], "city string, category string, count bigint")
-    return counts.orderBy("city", "category")
+    st_incidents.start_category_counts(src, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return st_incidents.current_category_counts(spark, f"{root}/table")
 
 
 def stream_daily_pollution_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,10 +422,10 @@ def stream_daily_pollution_mean(spark: SparkSession, data_dir: str) -> DataFrame
     root = fresh_dir(spark, "streams/daily_pollution_mean")
     src = streaming_sources.pollution_stream(spark, _landing(data_dir, "pollution_raw"))
     st_pollution.start_daily_mean(src, f"{root}/table", f"{root}/checkpoint").awaitTermination()
-    table = read_latest(spark, f"{root}/table")
+    table = st_pollution.current_daily_mean(spark, f"{root}/table")
     if table is None:
         return reports.daily_pollution(src.sparkSession.createDataFrame([], struct_of(POLLUTION_KNOWN)), how="mean")
-    return table.orderBy("city", "day")
+    return table
 
 
 def stream_weather_pollution_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,15 +488,11 @@ def demo_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     for view, sql in statements.items():
         result = spark.sql(sql)
         result.show()
-        table = spark.table(view)
         folder = f"{root}/{view}"
-        sinks.export_csv(table, folder)
-        summary.append(spark.read.schema(table.schema).option("header", True).csv(folder).select(
-            F.lit(view).alias("report"), F.lit(folder).alias("export"), F.lit(1).alias("_one")))
-    out = summary[0]
-    for s in summary[1:]:
-        out = out.unionByName(s)
-    return out.groupBy("report", "export").agg(F.count("_one").alias("exported_rows"))
+        sinks.export_csv(spark.table(view), folder)
+        summary.append(result.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(view).alias("report"), F.lit(folder).alias("export"), "rows"))
+    return reduce(DataFrame.unionByName, summary)
 
 
 def upsert_incident_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,102 @@
+"""Tables merged by key: rows in hash buckets, with a summary of each bucket.
+
+A merge reads and rewrites only the buckets that its new rows fall into. Rows
+and summary become visible together, when one numbered commit file appears that
+names the folder of every bucket. A merge that dies before that changes nothing,
+and of two merges that started from the same commit the later one fails and can
+be run again. Folders of earlier commits stay until their owner deletes them.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def _last_commit(spark: SparkSession, root: str) -> tuple[int, dict]:
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{root}/commits")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    names = [n for n in names if n.isdigit()]
+    if not names:
+        return 0, {}
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, max(names)))
+    try:
+        return int(max(names)), json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def _commit(spark: SparkSession, root: str, number: int, content: dict) -> None:
+    """Write commit ``number``; fails if it exists already."""
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(f"{root}/commits/.{uuid.uuid4().hex}")
+    fs = draft.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(draft, False)
+    out.write(bytearray(json.dumps(content).encode()))
+    out.close()
+    # Unlike FileSystem.rename, this one never replaces a file.
+    files = hadoop.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+    no_options = sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    files.rename(draft, hadoop.Path(f"{root}/commits/{number:012d}"), no_options)
+
+
+def _read(spark: SparkSession, root: str, table: str, folders: dict[str, str]) -> DataFrame | None:
+    if not folders:
+        return None
+    paths = [f"{root}/{table}/merge={merge}/bucket={bucket}" for bucket, merge in folders.items()]
+    return spark.read.option("basePath", f"{root}/{table}").parquet(*paths).drop("merge", "bucket")
+
+
+def merge_rows(new: DataFrame, root: str, key: list[str], combine: Step, summarise: Step | None = None,
+               buckets: int = 64) -> None:
+    """Merge ``new`` into the table at ``root``.
+
+    ``combine`` turns stored and new rows together into the rows to store; the
+    rows of one ``key`` are always together. It must give the same for rows
+    merged twice, so that a merge can be repeated. ``summarise`` gets the stored
+    rows with their ``bucket`` and must group by it. The first merge fixes the
+    number of buckets.
+    """
+    spark = new.sparkSession
+    number, last = _last_commit(spark, root)
+    buckets, folders = last.get("buckets", buckets), last.get("folders", {})
+    merge = uuid.uuid4().hex
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+
+    new.write.parquet(f"{root}/arrived/{merge}")
+    new = spark.read.schema(new.schema).parquet(f"{root}/arrived/{merge}")
+    touched = [str(r[0]) for r in new.select(bucket).distinct().collect()]
+    if not touched:
+        return
+    stored = _read(spark, root, "rows", {b: folders[b] for b in touched if b in folders})
+    rows = combine(new if stored is None else stored.unionByName(new)).withColumn("bucket", bucket)
+
+    def write(df: DataFrame, table: str) -> DataFrame:
+        # Rebalancing gives few files a bucket, and several tasks to a large one.
+        path = f"{root}/{table}/merge={merge}"
+        df.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(path)
+        return spark.read.parquet(path)
+
+    rows = write(rows, "rows")
+    if summarise:
+        write(summarise(rows), "summary")
+    _commit(spark, root, number + 1, {"buckets": buckets, "folders": {**folders, **dict.fromkeys(touched, merge)}})
+
+
+def read_rows(spark: SparkSession, root: str) -> DataFrame | None:
+    """The stored rows, or ``None`` before any row was merged."""
+    return _read(spark, root, "rows", _last_commit(spark, root)[1].get("folders", {}))
+
+
+def read_summary(spark: SparkSession, root: str) -> DataFrame | None:
+    """The summaries of all buckets, or ``None`` before any row was merged."""
+    return _read(spark, root, "summary", _last_commit(spark, root)[1].get("folders", {}))

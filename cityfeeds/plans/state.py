@@ -1,13 +1,10 @@
 """The incident state table: each incident's latest reported state, merged
 from incident messages.
 
-The table is published in versions (see ``operators.versioned``). A merge
-folds the new messages into the delivery history (one row per id and
-offset, a set union) and derives the state from it: the ``max`` over
-(received_at, msg_seq) and the count of offsets. Both are idempotent and
-order-free, so merging the same messages again, or in another order or
-batching, gives the same table. Both tables are published as new versions,
-which also cuts the lineage between merges.
+The table keeps every delivery (one row per id and offset) and, as its summary,
+the state derived from them. Both steps are idempotent and order-free, so
+merging the same messages again, or in another order or batching, gives the
+same table.
 """
 
 from __future__ import annotations
@@ -15,14 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityfeeds.operators.versioned import committed_versions, publish_version, read_latest
+from cityfeeds.operators.keyed import merge_rows, read_summary
 from cityfeeds.plans.messages import normalize_messages
 
 STATE_FIELDS = ("iconCat", "magnitudeOfDelay", "start", "end", "lon", "lat", "city")
 
 
-def _latest_struct() -> F.Column:
-    return F.struct("received_at", "msg_seq", *STATE_FIELDS)
+def _distinct_deliveries(rows: DataFrame) -> DataFrame:
+    # Copies of a delivery are identical, so any of them will do.
+    return rows.dropDuplicates(["id", "msg_seq"])
+
+
+def _latest_state(deliveries: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("received_at", "msg_seq", *STATE_FIELDS)).alias("latest")
+    state = deliveries.groupBy("bucket", "id").agg(latest, F.count(F.lit(1)).alias("reports"))
+    fields = [f"latest.{c}" for c in ("msg_seq", "received_at", *STATE_FIELDS)]
+    return state.select("bucket", "id", *fields, "reports")
 
 
 def merge_incident_state(spark: SparkSession, messages: DataFrame, table_root: str) -> DataFrame:
@@ -34,24 +39,13 @@ def merge_incident_state(spark: SparkSession, messages: DataFrame, table_root: s
     ids are left out.
     """
     recs = normalize_messages(messages, keep=("msg_seq", "received_at")).where(F.col("id").isNotNull())
-    history_root, state_root = f"{table_root}/history", f"{table_root}/state"
-    previous = read_latest(spark, history_root)
-    if previous is not None:
-        recs = recs.unionByName(previous)
-    # Copies of a delivery share (id, msg_seq) and are identical, so keeping
-    # one of each is exact; the dedup aggregates partially before its shuffle.
-    history = recs.dropDuplicates(["id", "msg_seq"]).repartition("id")
-    versions = committed_versions(spark, state_root)
-    number = versions[-1][0] + 1 if versions else 0
-    history = spark.read.parquet(publish_version(history, history_root, number))
-    state = history.groupBy("id").agg(
-        F.max(_latest_struct()).alias("latest"), F.count(F.lit(1)).alias("reports")
-    ).select("id", "latest.msg_seq", "latest.received_at", *[f"latest.{c}" for c in STATE_FIELDS], "reports")
-    return spark.read.parquet(publish_version(state, state_root, number))
+    merge_rows(recs, table_root, ["id"], _distinct_deliveries, _latest_state)
+    state = current_incident_state(spark, table_root)
+    if state is None:
+        return _latest_state(recs.where(F.lit(False)).withColumn("bucket", F.lit(0))).drop("bucket")
+    return state
 
 
 def current_incident_state(spark: SparkSession, table_root: str) -> DataFrame | None:
     """The latest committed state, or ``None`` before the first merge."""
-    return read_latest(spark, f"{table_root}/state")
-
-
+    return read_summary(spark, table_root)

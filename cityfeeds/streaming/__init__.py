@@ -2,6 +2,6 @@
 
 Sources are landing folders (new files are new input). Progress and state
 live in checkpoints, so a stopped query resumes where it left off: file
-sinks are exactly-once, and tables published from ``foreachBatch`` are
-versioned by batch id, so a replayed batch republishes the same content.
+sinks are exactly-once, and tables kept from ``foreachBatch`` are
+merged by key, so a replayed batch changes nothing.
 """

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cityfeeds.operators.aggregates import count_by_category
-from cityfeeds.operators.dedup import SURVIVOR_ORDER
-from cityfeeds.operators.versioned import publish_version, read_latest
+from cityfeeds.functions import decode_category
+from cityfeeds.operators.dedup import incident_survivors
+from cityfeeds.operators.keyed import merge_rows, read_summary
 from cityfeeds.plans.messages import RECORD_COLUMNS, classify_messages
 
 
@@ -45,37 +45,32 @@ def start_normalize(messages: DataFrame, accepted_path: str, rejected_path: str,
     return NormalizeStreams(start(accepted, accepted_path, "accepted"), start(rejected, rejected_path, "rejected"))
 
 
-def start_category_counts(messages: DataFrame, survivors_root: str, counts_root: str, checkpoint_dir: str,
+def start_category_counts(messages: DataFrame, table_root: str, checkpoint_dir: str,
                           *, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Keep distinct-incident counts per city and category current as messages arrive.
 
-    The streaming state holds each incident's surviving report (the first by
-    start, city, code, ... nulls last), updated by a grouped ``min`` so a late
-    report can move its incident. Each micro-batch emits only the incidents
-    whose survivor changed; ``foreachBatch`` merges them into the published
-    survivors table and publishes the counts recomputed from it, both as new
-    versions numbered by batch id.
+    Each micro-batch is merged into a table of every incident's surviving report
+    (the first by start, city, code, ... nulls last), so a late report can move
+    its incident. Only the touched buckets are counted anew. A repeated batch
+    changes nothing. Read the result with ``current_category_counts``.
     """
     recs = classify_messages(messages).where(F.col("reason").isNull()).select(*RECORD_COLUMNS)
-    others = [c for c in RECORD_COLUMNS if c != "id"]
-    parts = []
-    for c in list(SURVIVOR_ORDER) + [c for c in others if c not in SURVIVOR_ORDER]:
-        parts += [F.col(c).isNull().alias(f"_n_{c}"), F.col(c).alias(c)]
-    state = recs.groupBy("id").agg(F.min(F.struct(*parts)).alias("_best"))
-    changed = state.select("id", *[F.col(f"_best.{c}").alias(c) for c in others])
+
+    def count(survivors: DataFrame) -> DataFrame:
+        return survivors.groupBy("bucket", "city", "iconCat").agg(F.count(F.lit(1)).alias("incidents"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = read_latest(spark, survivors_root)
-        if previous is None:
-            merged = batch
-        else:
-            kept = previous.join(batch.select("id"), previous["id"].eqNullSafe(batch["id"]), "left_anti")
-            merged = kept.unionByName(batch)
-        merged = merged.repartition("id")
-        folder = publish_version(merged, survivors_root, batch_id)
-        publish_version(count_by_category(spark.read.parquet(folder)), counts_root, batch_id)
-
-    w = changed.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
+        merge_rows(batch, table_root, ["id"], incident_survivors, count)
+
+    w = recs.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
     return w.start()
+
+
+def current_category_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    """Incidents per city and category label, sorted by both."""
+    counts = read_summary(spark, table_root)
+    if counts is None:
+        return spark.createDataFrame([], "city string, category string, count bigint")
+    labelled = counts.groupBy("city", decode_category("iconCat").alias("category"))
+    return labelled.agg(F.sum("incidents").alias("count")).orderBy("city", "category")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cityfeeds.functions import epoch_utc_day
 from cityfeeds.operators.aggregates import round_doubles
-from cityfeeds.operators.versioned import publish_version
+from cityfeeds.operators.keyed import merge_rows, read_rows
 from cityfeeds.plans.feeds import pollution_measures
 
 
@@ -19,16 +19,28 @@ def start_daily_mean(pollution: DataFrame, table_root: str, checkpoint_dir: str,
     The state is one running (sum, count) per (city, day) and measure, so it
     grows with cities x days, not with samples; no watermark is set, so a
     sample arriving days late still updates its day. Every micro-batch
-    publishes the full current table (complete mode) as a new version.
+    rewrites the changed days only. Read them with ``current_daily_mean``.
     """
     measures = pollution_measures(pollution)
     agg = pollution.select("city", epoch_utc_day("timestamp").alias("day"), *measures).groupBy("city", "day").agg(
         *[F.avg(m).alias(f"avg_{m}") for m in measures]
     )
 
+    means = [f"avg_{m}" for m in measures]
+
+    def newest(rows: DataFrame) -> DataFrame:
+        latest = rows.groupBy("city", "day").agg(F.max(F.struct("batch", *means)).alias("latest"))
+        return latest.select("city", "day", "latest.*")
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_version(round_doubles(batch, ("city", "day")), table_root, batch_id)
+        merge_rows(batch.withColumn("batch", F.lit(batch_id).cast("long")), table_root, ["day"], newest)
 
-    w = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
+    w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
     return w.start()
+
+
+def current_daily_mean(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The means of every day so far, rounded and sorted; ``None`` before the first sample."""
+    days = read_rows(spark, table_root)
+    return None if days is None else round_doubles(days.drop("batch"), ("city", "day")).orderBy("city", "day")

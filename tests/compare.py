@@ -27,7 +27,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        # The last bits depend on summation order; they must not decide how a tie at six places rounds.
+        return round(round(v, 10), 6)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

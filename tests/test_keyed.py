@@ -1,0 +1,63 @@
+"""Tables merged by key: repeated, interrupted and competing merges."""
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from cityfeeds.operators import keyed
+
+
+def _total(rows):
+    return rows.groupBy("bucket", "k").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _merge(spark, root, rows, **kw):
+    new = spark.createDataFrame(rows, "k string, v int")
+    keyed.merge_rows(new, root, ["k"], lambda r: r.dropDuplicates(["k", "v"]), _total, **kw)
+
+
+def _counts(spark, root):
+    return {r.k: r.n for r in keyed.read_summary(spark, root).collect()}
+
+
+def test_merging_again_changes_nothing_and_null_keys_stay(spark, scratch_dir):
+    assert keyed.read_rows(spark, scratch_dir) is None
+    rows = [("a", 1), ("a", 2), ("a", 2), (None, 1), ("", None)]
+    _merge(spark, scratch_dir, rows)
+    _merge(spark, scratch_dir, rows[::-1])
+    _merge(spark, scratch_dir, [])
+    assert _counts(spark, scratch_dir) == {"a": 2, None: 1, "": 1}
+
+
+def test_merge_rewrites_only_its_own_buckets(spark, scratch_dir):
+    _merge(spark, scratch_dir, [(str(k), 0) for k in range(200)], buckets=16)
+    before = keyed._last_commit(spark, scratch_dir)[1]["folders"]
+    _merge(spark, scratch_dir, [("7", 1)])
+    after = keyed._last_commit(spark, scratch_dir)[1]["folders"]
+    assert len(before) == 16 and sum(before[b] != after[b] for b in before) == 1
+    counts = _counts(spark, scratch_dir)
+    assert len(counts) == 200 and counts["7"] == 2
+
+
+def test_a_merge_that_dies_before_its_commit_loses_nothing(spark, scratch_dir, monkeypatch):
+    _merge(spark, scratch_dir, [("a", 1)])
+
+    def die(*_):
+        raise RuntimeError("made up for the test: the driver is lost here")
+
+    with monkeypatch.context() as m:
+        m.setattr(keyed, "_commit", die)
+        with pytest.raises(RuntimeError):
+            _merge(spark, scratch_dir, [("a", 2), ("b", 1)])
+    assert _counts(spark, scratch_dir) == {"a": 1}
+    _merge(spark, scratch_dir, [("a", 2), ("b", 1)])
+    assert _counts(spark, scratch_dir) == {"a": 2, "b": 1}
+
+
+def test_the_later_of_two_merges_from_one_commit_fails(spark, scratch_dir):
+    _merge(spark, scratch_dir, [("a", 1)])
+    with pytest.raises(Exception, match="exists"):
+        keyed._commit(spark, scratch_dir, 1, {})
+    assert _counts(spark, scratch_dir) == {"a": 1}
+    assert len([n for n in os.listdir(f"{scratch_dir}/commits") if n.isdigit()]) == 1

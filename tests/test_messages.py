@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cityfeeds.operators.dedup import incident_survivors
 from cityfeeds.operators.aggregates import count_by_category
-from cityfeeds.operators.versioned import read_latest
 from cityfeeds.plans.messages import classify_messages, normalize_messages, rejected_messages
 from cityfeeds.plans.state import merge_incident_state
 from cityfeeds.sources import feeds
@@ -96,9 +95,8 @@ def test_category_count_stream_equals_batch_after_restarts(spark, sf001, tmp_pat
     for i in range(0, src.num_rows, 2000):
         os.makedirs(landing, exist_ok=True)
         pq.write_table(src.slice(i, 2000), os.path.join(landing, f"part-{i:06d}.parquet"))
-        st_incidents.start_category_counts(message_stream(spark, landing), f"{root}/s", f"{root}/c",
-                                           f"{root}/ck").awaitTermination()
-    got = read_latest(spark, f"{root}/c").collect()
+        st_incidents.start_category_counts(message_stream(spark, landing), f"{root}/t", f"{root}/ck").awaitTermination()
+    got = st_incidents.current_category_counts(spark, f"{root}/t").collect()
     recs = normalize_messages(feeds.read_messages(spark, os.path.join(sf001, "incident_messages.parquet")), keep=())
     expected = count_by_category(incident_survivors(recs)).collect()
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, expected), key=str)

@@ -6,7 +6,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from cityfeeds.operators.versioned import read_latest
 from cityfeeds.plans import reports
 from cityfeeds.plans.recent import recent_weather
 from cityfeeds.sources import feeds
@@ -31,7 +30,7 @@ def test_daily_mean_stream_takes_late_rows_across_restarts(spark, sf001, tmp_pat
     for k, i in enumerate(range(0, src.num_rows, step)):
         _land(src, landing, i, min(i + step, src.num_rows), f"{k:03d}")
         st_pollution.start_daily_mean(pollution_stream(spark, landing), f"{root}/t", f"{root}/ck").awaitTermination()
-    got = read_latest(spark, f"{root}/t").orderBy("city", "day").collect()
+    got = st_pollution.current_daily_mean(spark, f"{root}/t").collect()
     expected = reports.daily_pollution(feeds.read_pollution(spark, os.path.join(sf001, "pollution_raw.parquet"))).collect()
     assert got == expected
 
@@ -71,7 +70,7 @@ def test_stream_takes_files_with_old_dates(spark, sf001, tmp_path):
     os.utime(os.path.join(landing, "part-old.parquet"), (old, old))
     st_pollution.start_daily_mean(pollution_stream(spark, landing), f"{root}/t", f"{root}/ck").awaitTermination()
     expected = reports.daily_pollution(feeds.read_pollution(spark, os.path.join(sf001, "pollution_raw.parquet"))).count()
-    assert read_latest(spark, f"{root}/t").count() == expected
+    assert st_pollution.current_daily_mean(spark, f"{root}/t").count() == expected
 
 
 def test_recent_weather_does_not_depend_on_the_session_zone(spark, sf001):
