@@ -22,6 +22,7 @@ from cityfeeds.plans import messages as msg
 from cityfeeds.plans import quality, reports
 from cityfeeds.plans.correlation import hourly_correlation
 from cityfeeds.plans.feeds import prepare_incidents, prepare_pollution, prepare_weather
+from cityfeeds.plans.history import history_days, store_feeds
 from cityfeeds.plans.recent import recent_incidents, recent_pollution, recent_traffic, recent_weather
 from cityfeeds.plans.state import merge_incident_state
 from cityfeeds.schemas import INCIDENT_KNOWN, POLLUTION_KNOWN, struct_of
@@ -316,6 +317,13 @@ def weather_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.weather_coverage(_cities(spark, data_dir), _weather(spark, data_dir))
 
 
+def store_feed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the landed feeds by day in a new history; returns its rows and cities per day."""
+    root = fresh_dir(spark, "tables/feed_history")
+    store_feeds(spark, root, data_dir, _weather(spark, data_dir), _pollution(spark, data_dir), _incidents(spark, data_dir))
+    return history_days(spark, root)
+
+
 # ---- incident messages ---------------------------------------------------------
 
 def normalize_incident_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -429,12 +437,12 @@ def stream_daily_pollution_mean(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_weather_pollution_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weather-pollution hourly pairs produced by a stream-stream join."""
+    """Weather-pollution hourly pairs joined as both feeds arrive."""
     root = fresh_dir(spark, "streams/weather_pollution_join")
     w = streaming_sources.weather_stream(spark, _landing(data_dir, "weather_raw"))
     p = streaming_sources.pollution_stream(spark, _landing(data_dir, "pollution_raw"))
-    st_join.start_hourly_join(w, p, f"{root}/pairs", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/pairs")
+    st_join.start_hourly_join(w, p, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return st_join.read_pairs(spark, f"{root}/table")
 
 
 def stream_recent_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 Step = Callable[[DataFrame], DataFrame]
 
 
-def _last_commit(spark: SparkSession, root: str) -> tuple[int, dict]:
+def last_commit(spark: SparkSession, root: str) -> tuple[int, dict]:
+    """Number and content of the newest commit; 0 and nothing before the first."""
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(f"{root}/commits")
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -34,7 +35,7 @@ def _last_commit(spark: SparkSession, root: str) -> tuple[int, dict]:
         stream.close()
 
 
-def _commit(spark: SparkSession, root: str, number: int, content: dict) -> None:
+def commit(spark: SparkSession, root: str, number: int, content: dict) -> None:
     """Write commit ``number``; fails if it exists already."""
     sc = spark.sparkContext
     hadoop = sc._jvm.org.apache.hadoop.fs
@@ -67,7 +68,7 @@ def merge_rows(new: DataFrame, root: str, key: list[str], combine: Step, summari
     number of buckets.
     """
     spark = new.sparkSession
-    number, last = _last_commit(spark, root)
+    number, last = last_commit(spark, root)
     buckets, folders = last.get("buckets", buckets), last.get("folders", {})
     merge = uuid.uuid4().hex
     bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
@@ -89,14 +90,14 @@ def merge_rows(new: DataFrame, root: str, key: list[str], combine: Step, summari
     rows = write(rows, "rows")
     if summarise:
         write(summarise(rows), "summary")
-    _commit(spark, root, number + 1, {"buckets": buckets, "folders": {**folders, **dict.fromkeys(touched, merge)}})
+    commit(spark, root, number + 1, {"buckets": buckets, "folders": {**folders, **dict.fromkeys(touched, merge)}})
 
 
 def read_rows(spark: SparkSession, root: str) -> DataFrame | None:
     """The stored rows, or ``None`` before any row was merged."""
-    return _read(spark, root, "rows", _last_commit(spark, root)[1].get("folders", {}))
+    return _read(spark, root, "rows", last_commit(spark, root)[1].get("folders", {}))
 
 
 def read_summary(spark: SparkSession, root: str) -> DataFrame | None:
     """The summaries of all buckets, or ``None`` before any row was merged."""
-    return _read(spark, root, "summary", _last_commit(spark, root)[1].get("folders", {}))
+    return _read(spark, root, "summary", last_commit(spark, root)[1].get("folders", {}))

@@ -56,7 +56,9 @@ def read_recent(spark: SparkSession, store_path: str, as_of=None, ttl_seconds: i
     """
     store = spark.read.parquet(store_path)
     if as_of is None:
-        latest = store.agg(F.max(F.unix_seconds("time"))).first()[0]
+        # The newest day is known from the folders; only its rows are searched for the newest time.
+        newest_day = store.agg(F.max("day")).first()[0]
+        latest = store.where(F.col("day") == F.lit(newest_day)).agg(F.max(F.unix_seconds("time"))).first()[0]
         if latest is None:
             return store.drop("day").where(F.lit(False))
         upper = F.timestamp_seconds(F.lit(latest))

@@ -32,9 +32,9 @@ def test_merging_again_changes_nothing_and_null_keys_stay(spark, scratch_dir):
 
 def test_merge_rewrites_only_its_own_buckets(spark, scratch_dir):
     _merge(spark, scratch_dir, [(str(k), 0) for k in range(200)], buckets=16)
-    before = keyed._last_commit(spark, scratch_dir)[1]["folders"]
+    before = keyed.last_commit(spark, scratch_dir)[1]["folders"]
     _merge(spark, scratch_dir, [("7", 1)])
-    after = keyed._last_commit(spark, scratch_dir)[1]["folders"]
+    after = keyed.last_commit(spark, scratch_dir)[1]["folders"]
     assert len(before) == 16 and sum(before[b] != after[b] for b in before) == 1
     counts = _counts(spark, scratch_dir)
     assert len(counts) == 200 and counts["7"] == 2
@@ -47,7 +47,7 @@ def test_a_merge_that_dies_before_its_commit_loses_nothing(spark, scratch_dir, m
         raise RuntimeError("made up for the test: the driver is lost here")
 
     with monkeypatch.context() as m:
-        m.setattr(keyed, "_commit", die)
+        m.setattr(keyed, "commit", die)
         with pytest.raises(RuntimeError):
             _merge(spark, scratch_dir, [("a", 2), ("b", 1)])
     assert _counts(spark, scratch_dir) == {"a": 1}
@@ -58,6 +58,6 @@ def test_a_merge_that_dies_before_its_commit_loses_nothing(spark, scratch_dir, m
 def test_the_later_of_two_merges_from_one_commit_fails(spark, scratch_dir):
     _merge(spark, scratch_dir, [("a", 1)])
     with pytest.raises(Exception, match="exists"):
-        keyed._commit(spark, scratch_dir, 1, {})
+        keyed.commit(spark, scratch_dir, 1, {})
     assert _counts(spark, scratch_dir) == {"a": 1}
     assert len([n for n in os.listdir(f"{scratch_dir}/commits") if n.isdigit()]) == 1

@@ -50,7 +50,7 @@ def test_stream_join_pairs_rows_landed_in_different_batches(spark, sf001, tmp_pa
         os.makedirs(pl, exist_ok=True)
         st_join.start_hourly_join(weather_stream(spark, wl), pollution_stream(spark, pl), f"{root}/out",
                                   f"{root}/ck").awaitTermination()
-    got = spark.read.parquet(f"{root}/out")
+    got = st_join.read_pairs(spark, f"{root}/out")
     batch = reports.weather_pollution_hourly(
         feeds.read_weather(spark, os.path.join(sf001, "weather_raw.parquet")),
         feeds.read_pollution(spark, os.path.join(sf001, "pollution_raw.parquet")),
