@@ -1,117 +1,167 @@
-"""Predict the bits of words from several hashed contexts, mixed by gated weights.
-
-A word is spelled byte by byte, and each byte bit by bit. Five contexts (none,
-and the last one to four letters of the word) each remember how often a one
-followed. Their predictions are combined as logits; a gate (place of the bit in
-its byte, and how well the longest known context is known) selects the weights,
-which are learned online, example block by example block. A last table maps
-mixed predictions to how often they came true.
+"""Predict the bits of running text from several hashed contexts, mixed by gated weights.
+
+A text is its words, a gap after each, and an end, spelled bit by bit. Five
+contexts each remember how often a one followed: the last two, three and five
+letters, across word borders; the word so far among the words of its group of
+texts, which is the count of the word told bit by bit; and the word so far after
+the word before it. Their predictions are combined as logits. A gate (place of
+the bit in its byte, and which of the longer contexts are known) selects the
+weights. A last table maps mixed predictions to how often they came true.
+
+Counts, and the sums that the weights are fitted by, add up over texts, so they
+can be gathered in any number of tasks.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 
 from cityfeeds.llm import words
 
-ORDERS = 5
-SLOTS = 1 << 18
-END = 32  # the byte after a word's last letter
-_GATES = 8 * ORDERS
-_STEPS = 48
-
-
-def spelled(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of all words with an end byte after each, the hashes of their contexts, and where the words begin."""
-    lengths = np.diff(offsets)
-    starts = np.concatenate(([0], np.cumsum(lengths + 1)))
-    symbols = np.full(starts[-1], END, dtype=np.int64)
-    symbols[np.arange(len(data)) + np.repeat(np.arange(len(lengths)), lengths)] = data
-    place = np.arange(len(symbols)) - np.repeat(starts[:-1], lengths + 1)
-    contexts = np.zeros((ORDERS, len(symbols)), dtype=np.uint64)
-    for k in range(1, ORDERS):
-        before = np.zeros(len(symbols), dtype=np.uint64)
-        before[k:] = symbols[:-k] + 1
-        before[place < k] = 0  # the word has fewer letters so far
-        contexts[k] = (contexts[k - 1] + before) * np.uint64(words.BASE)
-        contexts[k] ^= contexts[k] >> np.uint64(29)
-    return symbols, contexts, starts
-
-
-def slots(contexts: np.ndarray, symbols: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Table slot of each context for one bit of every byte, and that bit. Orders have tables of their own."""
-    node = ((1 << bit) | (symbols >> (8 - bit))).astype(np.uint64)
-    mixed = (contexts + node) * np.uint64(0xD6E8FEB86659FD93)
-    at = (mixed >> np.uint64(46)).astype(np.int64) + (np.arange(ORDERS) * SLOTS)[:, None]
-    return at, (symbols >> (7 - bit)) & 1
-
-
-def count_bits(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How often a zero and a one followed in each slot, over all words given."""
-    symbols, contexts, _ = spelled(data, offsets)
-    counts = np.zeros(2 * ORDERS * SLOTS, dtype=np.int64)
-    for bit in range(8):
-        at, value = slots(contexts, symbols, bit)
-        counts += np.bincount((2 * at + value).ravel(), minlength=len(counts))
-    return counts
+LETTERS = (2, 3, 5)
+ORDERS = len(LETTERS) + 2
+SLOTS = 1 << 21
+GAP, END = 32, 10  # no word holds these bytes
+_SHIFT = np.uint64(64 - 21)
+_BLOCK = 1 << 13  # positions whose slots fit the processor's cache
+_KNOWN = 8
+_STEPS = 512
+_SPAN = 12.0
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_SALTS = words.mixed(np.arange(1, 17, dtype=np.uint64))
+
+
+@dataclass
+class Spelled:
+    """Bytes of several texts, the hashed contexts of each byte, and where the texts begin."""
+
+    symbols: np.ndarray
+    contexts: np.ndarray
+    starts: np.ndarray
+
+
+def spelled(data: np.ndarray, hashes: np.ndarray, first: np.ndarray, last: np.ndarray, bounds: np.ndarray, group: np.ndarray) -> Spelled:
+    """Spell texts given by the hash, first byte and end of their words; ``bounds`` tells where the words of each text begin."""
+    texts, ends = len(bounds) - 1, bounds[1:]
+    sizes, begin, names = np.insert(last - first, ends, 0), np.insert(first, ends, 0), np.insert(hashes, ends, 0)
+    closing = ends + np.arange(texts)  # a word without letters ends each text
+    places = np.concatenate(([0], np.cumsum(sizes + 1)))
+    symbols = np.full(places[-1], GAP, dtype=np.uint8)
+    before = places[:-1] - np.arange(len(sizes))
+    letters = np.arange(sizes.sum())
+    symbols[letters + np.repeat(np.arange(len(sizes)), sizes)] = _LOWER[data[letters + np.repeat(begin - before, sizes)]]
+    symbols[places[closing + 1] - 1] = END
+    starts = np.concatenate(([0], places[closing + 1]))
+
+    contexts = np.empty((ORDERS, len(symbols)), dtype=np.uint64)
+    packed = np.zeros(len(symbols), dtype=np.uint64)
+    for k in range(1, max(LETTERS) + 1):
+        back = np.zeros(len(symbols), dtype=np.uint64)
+        back[k:] = symbols[:-k]
+        for j in range(k):  # nothing stands before a text
+            back[np.minimum(starts[:-1] + j, starts[1:] - 1)[starts[:-1] + j < starts[1:]]] = 0
+        packed |= back << np.uint64(8 * (k - 1))
+        if k in LETTERS:
+            contexts[LETTERS.index(k)] = packed * np.uint64(words.BASE)
+    up, down = words.powers(len(symbols) + 1)
+    sums = np.zeros(len(symbols) + 1, dtype=np.uint64)
+    np.cumsum(words.LOWER_WORDS[symbols] * up[: len(symbols)], out=sums[1:])
+    so_far = (sums[:-1] - np.repeat(sums[places[:-1]], sizes + 1)) * np.repeat(down[places[:-1]], sizes + 1)
+    so_far = words.mixed(so_far)
+    previous = np.concatenate((np.zeros(1, np.uint64), names[:-1]))
+    previous[np.concatenate(([0], closing[:-1] + 1))[:texts]] = 0
+    contexts[-2] = so_far + np.repeat(words.mixed(group.astype(np.uint64) + np.uint64(1)), np.diff(starts))
+    contexts[-1] = (so_far ^ np.repeat(previous, sizes + 1)) * np.uint64(words.BASE)
+    return Spelled(symbols, contexts, starts)
+
+
+def slots(text: Spelled) -> Iterator[tuple[slice, int, np.ndarray, np.ndarray]]:
+    """For stretches of bytes and each of their bits: the slot of each context, and the bit. Half a byte shares a cache line."""
+    own = (np.arange(ORDERS) * SLOTS)[:, None]
+    for first in range(0, len(text.symbols), _BLOCK):
+        part = slice(first, min(first + _BLOCK, len(text.symbols)))
+        symbols, contexts = text.symbols[part].astype(np.int64), text.contexts[:, part]
+        for half in range(2):
+            line = (contexts + _SALTS[symbols >> 4] if half else contexts) >> _SHIFT
+            line = line.view(np.int64) + own
+            digit = symbols & 15 if half else symbols >> 4
+            for bit in range(4):
+                yield part, 4 * half + bit, line ^ (1 << bit | digit >> (4 - bit)), digit >> (3 - bit) & 1
+
+
+def count_bits(text: Spelled, counts: np.ndarray) -> None:
+    """Add to ``counts`` how often a zero and a one followed in each slot."""
+    one = counts.dtype.type(1)  # numpy is many times slower when it has to convert
+    for _, _, at, value in slots(text):
+        np.add.at(counts, (2 * at + value).ravel(), one)
+
+
+def logits(counts: np.ndarray) -> np.ndarray:
+    """What each slot predicts; 0 where nothing is known."""
+    pairs = counts.reshape(-1, 2).astype(np.float32)
+    return np.log((pairs[:, 1] + np.float32(0.3)) / (pairs[:, 0] + np.float32(0.3))).astype(np.float16)
 
 
 @dataclass
 class BitMixer:
-    """Counts of each slot, mixing weights of each gate, and the last correction."""
-
-    logits: np.ndarray
-    known: np.ndarray
-    weights: np.ndarray
-    refined: np.ndarray
-
-    @classmethod
-    def fit(cls, counts: np.ndarray, data: np.ndarray, offsets: np.ndarray, block: int = 256, rate: float = 0.02) -> BitMixer:
-        """Learn weights and correction from sample words that ``counts`` include; each is predicted as if it were new."""
-        pairs = counts.reshape(-1, 2).astype(np.float64)
-        total = pairs.sum(axis=1)
-        model = cls(
-            np.log((pairs[:, 1] + 0.3) / (pairs[:, 0] + 0.3)).astype(np.float32), (total > 2).astype(np.int8),
-            np.full((_GATES, ORDERS), 1 / ORDERS), np.tile(np.linspace(-12, 12, _STEPS), (8, 1)),
-        )
-        hits, ones = np.zeros((8, _STEPS)), np.zeros((8, _STEPS))
-        squares = np.full_like(model.weights, 1e-2)
-        for first in range(0, len(offsets) - 1, block):
-            some = offsets[first : first + block + 1]
-            symbols, contexts, _ = spelled(data[some[0] : some[-1]], some - some[0])
-            for bit in range(8):
-                at, value = slots(contexts, symbols, bit)
-                one = pairs[at, 1] - value + 0.3
-                zero = pairs[at, 0] - (1 - value) + 0.3
-                inputs = np.log(np.maximum(one, 0.3) / np.maximum(zero, 0.3))
-                gate = bit * ORDERS + (total[at[1:]] > 3).sum(axis=0)
-                mixed = (model.weights[gate] * inputs.T).sum(axis=1)
-                step = np.clip(np.rint((mixed + 12) * (_STEPS - 1) / 24), 0, _STEPS - 1).astype(np.int64)
-                np.add.at(hits[bit], step, 1)
-                np.add.at(ones[bit], step, value)
-                slope = np.zeros_like(model.weights)
-                np.add.at(slope, gate, (1 / (1 + np.exp(-mixed)) - value)[:, None] * inputs.T)
-                slope /= np.maximum(np.bincount(gate, minlength=_GATES), 1)[:, None]
-                squares += slope**2
-                model.weights -= rate * 5 * slope / np.sqrt(squares)
-        prior = 1 / (1 + np.exp(-model.refined))
-        seen = (ones + 20 * prior) / (hits + 20)
-        model.refined = np.log(seen / (1 - seen))
-        return model
-
-    def bits(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Bits that each word costs, its end included."""
-        symbols, contexts, starts = spelled(data, offsets)
-        cost = np.zeros(len(symbols))
-        for bit in range(8):
-            at, value = slots(contexts, symbols, bit)
-            gate = bit * ORDERS + self.known[at[1:]].sum(axis=0)
-            mixed = np.einsum("kn,nk->n", self.logits[at], self.weights[gate])
-            place = np.clip((mixed + 12) * (_STEPS - 1) / 24, 0, _STEPS - 1.001)
-            low = place.astype(np.int64)
-            part = place - low
-            mixed = (mixed + self.refined[bit, low] * (1 - part) + self.refined[bit, low + 1] * part) / 2
-            cost += np.logaddexp(0, np.where(value, -mixed, mixed))
-        return np.add.reduceat(cost, starts[:-1]) / np.log(2) if len(offsets) > 1 else np.zeros(0)
+    """Mixing weights of each gate, and how often mixed predictions came true."""
+
+    weights: np.ndarray = field(default_factory=lambda: np.full((8, ORDERS, _KNOWN), 0.35))
+    ones: np.ndarray = field(default_factory=lambda: np.zeros((8, _STEPS)))
+    hits: np.ndarray = field(default_factory=lambda: np.zeros((8, _STEPS)))
+
+    def _mixed(self, text: Spelled, table: np.ndarray):
+        weights = self.weights.astype(np.float32)
+        for part, bit, at, value in slots(text):
+            inputs = table.take(at)
+            known = inputs[-3:] != 0
+            gate = known[0] + 2 * known[1] + 4 * known[2]
+            yield part, bit, value, inputs, gate, (weights[bit].take(gate, axis=1) * inputs).sum(axis=0)
+
+    def slopes(self, text: Spelled, table: np.ndarray) -> np.ndarray:
+        """First and second derivatives of the cost by the weights of each gate."""
+        sums = np.zeros((8, _KNOWN, ORDERS, ORDERS + 1))
+        for _, bit, value, inputs, gate, mixed in self._mixed(text, table):
+            one = 1 / (1 + np.exp(-mixed))
+            for g in range(_KNOWN):
+                some = np.flatnonzero(gate == g)
+                if len(some):
+                    x, p = inputs[:, some].astype(np.float64), one[some]
+                    sums[bit, g, :, 0] += x @ (p - value[some])
+                    sums[bit, g, :, 1:] += (x * (p * (1 - p))) @ x.T
+        return sums
+
+    def stepped(self, sums: np.ndarray) -> BitMixer:
+        """The mixer after a Newton step; gates with few examples stay near the first weights."""
+        weights = np.moveaxis(self.weights, 1, 2)
+        slope = sums[..., 0] + 5 * (weights - 0.35)
+        step = np.linalg.solve(sums[..., 1:] + 5 * np.eye(ORDERS), slope[..., None])[..., 0]
+        return BitMixer(np.moveaxis(weights - np.clip(step, -0.5, 0.5), 2, 1))
+
+    def outcomes(self, text: Spelled, table: np.ndarray) -> np.ndarray:
+        """How often each step of the mixed prediction was met, and a one followed."""
+        sums = np.zeros((2, 8, _STEPS))
+        for _, bit, value, _, _, mixed in self._mixed(text, table):
+            step = _step(mixed)
+            sums[0, bit] += np.bincount(step, minlength=_STEPS)
+            sums[1, bit] += np.bincount(step, value, minlength=_STEPS)
+        return sums
+
+    def scores(self, text: Spelled, table: np.ndarray) -> np.ndarray:
+        """Log10 probability of each text."""
+        prior = 1 / (1 + np.exp(-np.linspace(-_SPAN, _SPAN, _STEPS)))
+        one = (self.ones + 20 * prior) / (self.hits + 20)
+        logs = np.log10(np.stack((1 - one, one), axis=1))  # both values of a bit share one whole
+        total = np.zeros(len(text.symbols))
+        for part, bit, value, _, _, mixed in self._mixed(text, table):
+            total[part] += logs[bit].ravel().take(value * _STEPS + _step(mixed))
+        return np.add.reduceat(total, text.starts[:-1]) if len(total) else total
+
+
+def _step(mixed: np.ndarray) -> np.ndarray:
+    scale = np.float32((_STEPS - 1) / 2 / _SPAN)
+    return np.clip((mixed + np.float32(_SPAN)) * scale + np.float32(0.5), 0, _STEPS - 1).astype(np.int64)

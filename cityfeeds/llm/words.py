@@ -49,7 +49,8 @@ BARE_WORDS = byte_codes(bytes(b for b in range(128) if not chr(b).isalnum()), lo
 _powers: tuple[np.ndarray, np.ndarray] | None = None
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``BASE`` up to ``n`` - 1, and their inverses."""
     global _powers
     if _powers is None or len(_powers[0]) < n:
         both = []
@@ -97,7 +98,7 @@ def runs(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray) -> tuple[np.n
     while first < len(starts):  # in pieces that fit the processor's cache
         last = max(first + 1, int(np.searchsorted(ends, starts[first] + _PIECE, side="right")))
         a, b = int(starts[first]), int(ends[last - 1])
-        up, down = _power_tables(max(_PIECE, b - a) + 1)
+        up, down = powers(max(_PIECE, b - a) + 1)
         sums = np.zeros(b - a + 1, dtype=np.uint64)
         np.cumsum(codes[data[a:b]] * up[: b - a], out=sums[1:])
         s, e = starts[first:last] - a, ends[first:last] - a
