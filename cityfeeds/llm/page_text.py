@@ -66,11 +66,68 @@ class Piece:
     words: list[str] | None = None
     glued: tuple[bool, bool] = (False, False)
     block: int = 0
+    holder: int = 0
 
 
-def pieces(page: str) -> Iterator[Piece]:
+@dataclass
+class Holder:
+    """An element that can hold a part of a page, the one around it, and what its name, class, id and role say."""
+
+    name: str
+    around: int
+    part: str | None
+
+
+def _parts(holders: list[Holder], plain: set[int]) -> list[str]:
+    """The part of the page that each holder stands for; those in ``plain`` are only wrappers."""
+    parts = ["plain"]
+    for k, holder in enumerate(holders[1:], 1):
+        inside = parts[holder.around]
+        part = holder.part if inside in ("plain", "main") and (k not in plain or holder.part == "main") else None
+        if inside == "main" and part == "header":  # the article's own heading
+            part = None
+        parts.append(part or inside)
+    return parts
+
+
+def _wrappers(found: list[Piece], holders: list[Holder]) -> set[int]:
+    """Elements around the page's main element or, without one, around its longest article.
+
+    An article counts only if it is longer than all text in no part of the page,
+    or a teaser in a sidebar would pass for the page's own article.
+    """
+    marked = [k for k, h in enumerate(holders) if h.name in ("article", "main") and h.part == "main"]
+    if not marked:
+        return set()
+    sizes = [0] * len(holders)
+    for p in found:
+        sizes[p.holder] += len(p.words or ())
+    free = sum(n for n, part in zip(sizes, _parts(holders, set()), strict=True) if part == "plain")
+    for k in range(len(holders) - 1, 0, -1):
+        sizes[holders[k].around] += sizes[k]
+    longest = max(marked, key=lambda k: (holders[k].name == "main", sizes[k]))
+    if holders[longest].name != "main" and sizes[longest] <= free:
+        return set()
+    around = set()
+    while longest := holders[longest].around:
+        around.add(longest)
+    return around
+
+
+def pieces(page: str) -> list[Piece]:
     """Tags and texts in page order. Markup that is cut off or never closed ends with the page."""
-    open_: list[tuple[str, str]] = [("", "plain")]
+    holders = [Holder("", 0, None)]
+    found = list(_pieces(page, holders))
+    parts = _parts(holders, _wrappers(found, holders))
+    for p in found:
+        if p.words is not None:
+            p.kind = parts[p.holder] + p.kind
+    return found
+
+
+def _pieces(page: str, holders: list[Holder]) -> Iterator[Piece]:
+    """The pieces, of which texts have no part yet; ``holders`` is filled on the way."""
+    open_ = [0]
     at, links, block, end = 0, 0, 0, len(page)
 
     def text(first: int, last: int) -> Piece | None:
@@ -78,7 +135,7 @@ def pieces(page: str) -> Iterator[Piece]:
         found = raw.split()
         if not raw:
             return None
-        return Piece(first, open_[-1][1] + (" link" if links else ""), found, (not raw[0].isspace(), not raw[-1].isspace()), block)
+        return Piece(first, " link" if links else "", found, (not raw[0].isspace(), not raw[-1].isspace()), block, open_[-1])
 
     while at < end:
         tag = _TAG.search(page, at)
@@ -102,24 +159,22 @@ def pieces(page: str) -> Iterator[Piece]:
         elif name == "a":
             links = 0 if closing else 1
         elif name == "br":
-            yield Piece(tag.start(), open_[-1][1], [], (False, False), block)
+            yield Piece(tag.start(), "", [], (False, False), block, open_[-1])
         if name in HOLDERS:
             if closing:
-                depth = next((k for k in range(len(open_) - 1, 0, -1) if open_[k][0] == name), None)
+                depth = next((k for k in range(len(open_) - 1, 0, -1) if holders[open_[k]].name == name), None)
                 if depth:
                     del open_[depth:]
             else:
-                inside = open_[-1][1]
-                part = _part(name, " ".join(filter(None, (x for m in _NAMES.findall(rest) for x in m)))) if inside in ("plain", "main") else None
-                if inside == "main" and part == "header":  # the article's own heading
-                    part = None
-                open_.append((name, part or inside))
+                named = " ".join(filter(None, (x for m in _NAMES.findall(rest) for x in m)))
+                holders.append(Holder(name, open_[-1], None if name == "body" else _part(name, named)))
+                open_.append(len(holders) - 1)
         yield Piece(tag.start(), name, None, (False, False), block)
 
 
 def placed(page: str) -> list[Piece]:
     """The pieces; where marked articles hold most of the free text, the rest of it stands ``beside`` them."""
-    found = list(pieces(page))
+    found = pieces(page)
     words = Counter()
     for p in found:
         words[p.kind.split()[0]] += len(p.words or ())
