@@ -1,12 +1,15 @@
 """Quality rules whose cutoffs come with a guarantee.
 
-Each document is measured once. A rule rejects documents whose measure lies in
-or above some bin. Labelled good documents show how many a cutoff would
-wrongly reject; a cutoff is used only if an exact binomial test bounds that
-share, separately in each stratum (for example language). Cutoffs are tried
-from the loosest to the tightest and the search stops at the first that fails,
-which needs no further correction; the error level is divided by the number of
-rules and strata. With few labels no cutoff passes and the rules reject nothing.
+Each document is measured once, by several rules. How far its worst measure lies
+above what is typical of its stratum (for example its language) is its harm.
+Documents above a cutoff are rejected, one cutoff for all rules of a stratum.
+Labelled good documents show how many a cutoff would wrongly reject; it is used
+only if an exact binomial test bounds that share. Cutoffs are tried from the
+loosest to the tightest and the search stops at the first that fails, which
+needs no further correction; only the number of strata divides the error level.
+What is typical is taken from all documents, whatever their labels, so that the
+choice of labelled ones doesn't move the cutoffs that are tried.
+With very few labels no cutoff passes and the rules reject nothing.
 """
 
 from __future__ import annotations
@@ -105,15 +108,15 @@ def binomial_tail(hits: int, trials: int, share: float) -> float:
 
 def _cutoffs(loss: float, level: float):
     def choose(found: pd.DataFrame) -> pd.DataFrame:
-        """The tightest safe bin of one rule in one stratum; ``BINS`` when none is safe."""
+        """The tightest safe cutoff of one stratum; ``BINS`` when none is safe."""
         good = np.zeros(BINS, dtype=np.int64)
-        np.add.at(good, found["bin"].to_numpy(), found["good"].to_numpy())
+        np.add.at(good, found["harm"].to_numpy(), found["good"].to_numpy())
         tests = level / int(found["tests"].iloc[0])
         cutoff, trials = BINS, int(good.sum())
         rejected = np.cumsum(good[::-1])[::-1]
         while cutoff > 1 and binomial_tail(int(rejected[cutoff - 1]), trials, loss) <= tests:
             cutoff -= 1
-        return pd.DataFrame({"stratum": [found["stratum"].iloc[0]], "rule": [found["rule"].iloc[0]], "cutoff": [cutoff]})
+        return pd.DataFrame({"of": [found["stratum"].iloc[0]], "cutoff": [cutoff]})
 
     return choose
 
@@ -136,22 +139,18 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame, stratum: str = "la
         documents.select("doc_id", F.col(stratum).cast("string").alias("stratum"), "text").mapInArrow(_measure, schema), "text-measures"
     )
     rules = _bins()
-    binned = F.explode(F.array(*(F.struct(F.lit(k).alias("rule"), v.alias("bin")) for k, v in rules.items())))
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    good = measured.where(~base_failed).join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    counts = good.select("stratum", binned.alias("x")).groupBy("stratum", "x.rule", "x.bin").agg(F.count(F.lit(1)).alias("good"))
-    tests = measured.agg((F.count_distinct(F.coalesce("stratum", F.lit(""))) * len(rules)).alias("tests"))
-    cutoffs = (
+    known_good = labels.where("quality = 1").select("doc_id").distinct()
+    typical = stored(measured.where(~base_failed).groupBy(F.col("stratum").alias("of")).agg(*(F.floor(F.median(v)).cast("int").alias(k) for k, v in rules.items())), "typical-measures")
+    harm = F.greatest(F.lit(0), *(v - F.coalesce(k, F.lit(0)) for k, v in rules.items()))
+    same = F.col("stratum").eqNullSafe(F.col("of"))
+    judged = measured.join(typical, same, "left").select("doc_id", "stratum", *COUNTS, base_failed.alias("base_failed"), harm.alias("harm"))
+    counts = judged.where("not base_failed").join(known_good, "doc_id", "left_semi").groupBy("stratum", "harm").agg(F.count(F.lit(1)).alias("good"))
+    tests = measured.agg((F.count_distinct("stratum") + F.coalesce(F.max(F.col("stratum").isNull().cast("int")), F.lit(0))).alias("tests"))
+    cutoffs = stored(
         counts.crossJoin(F.broadcast(tests))  # one row
-        .groupBy("stratum", "rule")
-        .applyInPandas(_cutoffs(loss / len(rules), level), "stratum string, rule string, cutoff int")
-        .groupBy("stratum").pivot("rule", list(rules)).agg(F.first("cutoff"))
-        .withColumnRenamed("stratum", "of")
-    )
-    passed = F.lit(True)
-    for k, v in rules.items():
-        passed = passed & (v < F.coalesce(k, F.lit(BINS)))
-    return (
-        measured.join(stored(cutoffs, "quality-cutoffs"), F.col("stratum").eqNullSafe(F.col("of")), "left")
-        .select("doc_id", "stratum", *COUNTS, base_failed.alias("base_failed"), (~base_failed & passed).alias("kept"))
+        .groupBy("stratum").applyInPandas(_cutoffs(loss, level), "of string, cutoff int"),
+        "quality-cutoffs",
     )
+    kept = ~F.col("base_failed") & (F.col("harm") < F.coalesce("cutoff", F.lit(BINS)))
+    return judged.join(cutoffs, same, "left").select("doc_id", "stratum", *COUNTS, "base_failed", kept.alias("kept"))
