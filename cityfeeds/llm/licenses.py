@@ -1,13 +1,17 @@
 """Licence of every file: from its own notice, or from the nearest licence file above it.
 
-Sentences that speak of licences or rights become sparse TF-IDF vectors and are
-compared by cosine with template notices. A file's best match is its licence.
+Headers of files and whole licence files become sparse TF-IDF vectors and are
+compared by cosine with the standard headers and texts in ``license_texts``;
+single sentences that speak of licences are compared with short notices. A
+file's best match is its licence; reserved rights count only where none matches.
 A file without one inherits from the closest ancestor directory that holds a
 licence file. All steps are built-in expressions, joins and aggregations.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +36,11 @@ TEMPLATES = [
 ]
 NOTICE = r"(?i)licen[cs]e|copyright|rights reserved|public domain|permission is hereby|redistribution and use"
 LICENSE_FILE = r"(?i)^(?:licen[cs]e|copying|unlicense)(?:[.-].*)?$"
+TEXTS = Path(__file__).with_name("license_texts")
+RESERVED = "proprietary"
+HEADER_LINES = 100
+HEADER_WORDS = 250
+_COMMENT = r"^\s*(?:#|//|/?\*|--|;|%|<!--)"
 _SENTENCE_END = r"\n|(?<=[.!?])\x20+(?=\p{Lu})"
 
 
@@ -39,8 +48,18 @@ def _terms(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:\.[0-9]+)*"), F.lit(0))
 
 
+def standard_texts() -> list[tuple[str, str]]:
+    """Licence and words of every standard header and text."""
+    return [(file.name.removesuffix(".txt").removesuffix(".header"), file.read_text()) for file in sorted(TEXTS.glob("*.txt"))]
+
+
+def _best() -> Column:
+    """The best match of a group; reserved rights come last."""
+    return F.min(F.struct((F.col("license") == RESERVED).alias("reserved"), (-F.col("score")).alias("below"), "license")).alias("best")
+
+
 def match_templates(sentences: DataFrame, templates: list[tuple[str, str]], least: float) -> DataFrame:
-    """Best template of each distinct ``sentence``: ``sentence``, ``license``, ``score``. Ties go to the first name."""
+    """Best template of each ``key`` and its ``sentence``: ``key``, ``license``, ``score``. Ties go to the first name."""
     spark: SparkSession = sentences.sparkSession
     given = F.array(*(F.struct(F.lit(k).alias("template"), F.lit(name).alias("license"), F.lit(notice).alias("notice")) for k, (name, notice) in enumerate(templates)))
     known = spark.range(1).select(F.inline(given))
@@ -51,13 +70,13 @@ def match_templates(sentences: DataFrame, templates: list[tuple[str, str]], leas
     lengths = weights.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("template_length"))
     weights = weights.join(F.broadcast(lengths), "template").select("license", "template", "term", (F.col("weight") / F.col("template_length")).alias("part"))
 
-    found = sentences.select("sentence", F.explode(_terms("sentence")).alias("term")).groupBy("sentence", "term").count()
+    found = sentences.select("key", F.explode(_terms("sentence")).alias("term")).groupBy("key", "term").count()
     found = found.join(F.broadcast(spread), "term", "left").withColumn("weight", F.col("count") * idf)
-    length = found.groupBy("sentence").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    products = found.join(F.broadcast(weights), "term").groupBy("sentence", "license", "template").agg(F.sum(F.col("weight") * F.col("part")).alias("product"))
+    length = found.groupBy("key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    products = found.join(F.broadcast(weights), "term").groupBy("key", "license", "template").agg(F.sum(F.col("weight") * F.col("part")).alias("product"))
     score = F.round(F.col("product") / F.col("length"), 9)
-    best = products.join(length, "sentence").groupBy("sentence").agg(F.min(F.struct((-score).alias("below"), "license")).alias("best"))
-    return best.select("sentence", F.col("best.license").alias("license"), (-F.col("best.below")).alias("score")).where(F.col("score") >= least)
+    best = products.join(length, "key").groupBy("key").agg(F.min(F.struct((-score).alias("below"), "license")).alias("best"))
+    return best.select("key", F.col("best.license").alias("license"), (-F.col("best.below")).alias("score")).where(F.col("score") >= least)
 
 
 def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = None, least: float = 0.75) -> DataFrame:
@@ -71,15 +90,27 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = No
     a licensed directory, the three are null. Rows with a null path are left out.
     """
     files = files.where("path is not null").select("path", "text")
-    sentence = F.filter(F.split("text", _SENTENCE_END), lambda x: x.rlike(NOTICE))
+    name = F.regexp_extract("path", "[^/]*$", 0)
+    sentence = F.transform(F.filter(F.split("text", _SENTENCE_END), lambda x: x.rlike(NOTICE)), F.trim)
+    first = F.slice(F.split("text", "\n", HEADER_LINES + 1), 1, HEADER_LINES)
+    comments = F.array_join(F.filter(first, lambda x: x.rlike(_COMMENT)), "\n")
+    opening = F.array_join(F.slice(F.split("text", r"\s+", HEADER_WORDS + 1), 1, HEADER_WORDS), " ")
+    whole = F.when(name.rlike(LICENSE_FILE), F.array("text")).otherwise(F.filter(F.array(comments, opening), lambda x: x.rlike(NOTICE)))
     noted = stored(
-        files.select("path", F.when(F.col("text").rlike(NOTICE), sentence).alias("sentences")).withColumn("sentences", F.transform("sentences", F.trim)),
+        files.select("path", *(F.when(F.col("text").rlike(NOTICE), x).alias(k) for k, x in (("sentences", sentence), ("passages", whole)))),
         "license-notices",
     )
-    each = noted.select("path", F.explode("sentences").alias("sentence"))
-    matched = stored(match_templates(each.select("sentence").distinct(), templates or TEMPLATES, least), "license-matches")
-    own = each.join(matched, "sentence").groupBy("path").agg(F.min(F.struct((-F.col("score")).alias("below"), "license")).alias("best"))
-    folder, name = F.regexp_extract("path", "^(.*/)?[^/]*$", 1), F.regexp_extract("path", "[^/]*$", 0)
+
+    def matched(column: str, known: list[tuple[str, str]]) -> DataFrame:
+        each = noted.select("path", F.explode(column).alias("sentence")).withColumn("key", F.xxhash64("sentence"))
+        found = stored(match_templates(each.select("key", "sentence").dropDuplicates(["key"]), known, least), "license-matches")
+        return each.select("path", "key").join(found, "key").select("path", "license", "score")
+
+    own = matched("sentences", templates or TEMPLATES)
+    if not templates:
+        own = own.union(matched("passages", standard_texts()))
+    own = own.groupBy("path").agg(_best())
+    folder = F.regexp_extract("path", "^(.*/)?[^/]*$", 1)
     named = stored(
         noted.select("path").distinct().join(own, "path", "left")
         .select("path", folder.alias("folder"), name.alias("name"), F.col("best.license").alias("license"), (-F.col("best.below")).alias("score")),
@@ -87,7 +118,7 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = No
     )
     ruling = (
         named.where(F.col("license").isNotNull() & F.col("name").rlike(LICENSE_FILE))
-        .groupBy("folder").agg(F.min(F.struct((-F.col("score")).alias("below"), "license")).alias("best"))
+        .groupBy("folder").agg(_best())
     )
     # directories are far fewer than files: climb from each directory once
     parts = F.split(F.regexp_replace("folder", "/$", ""), "/")
