@@ -1,8 +1,9 @@
 """Find personal data in texts: fixed patterns, then labels learned from what they find.
 
 Emails, IP addresses, payment cards and phone numbers are found by patterns.
-These finds are seeds. A label is what introduces a value in text, such as
-``member phone:``. Labels and values form a graph: a label is trusted as far as
+These finds are seeds. A label is one to three words right before or after a value,
+such as ``member phone:``, ``call me on`` or ``is my number``, whatever stands
+between them. Labels and values form a graph: a label is trusted as far as
 its values are personal data, a value as far as its labels are trusted. After a
 few rounds, values of well-trusted labels count as personal data too, whatever
 their format. Everything runs as built-in expressions, joins and aggregations.
@@ -22,9 +23,10 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-# One or two words, the last ending in a colon or equals sign (which may stand apart), then the value,
-# which goes on over groups of digits.
-LABELLED = r"(?:[\p{L}][\p{L}\p{N}_.-]{0,40}\x20)?[\p{L}][\p{L}\p{N}_.-]{0,40}\x20?[:=]\x20?[^\x20\x09-\x0D]++(?:\x20[0-9().-]++)*+"
+# A word with a digit or an at sign, from its start or from a colon or equals sign; it goes on over groups of digits.
+VALUE = r"(?<![^\x20\x09-\x0D:=])[^\x20\x09-\x0D:=0-9@]*+[0-9@][^\x20\x09-\x0D]*+(?:\x20[0-9().-]++)*+"
+LABEL_WORDS = 3
+_NEAR = 100  # characters in which the words of a label are looked for
 _SPAN = "array<struct<start:long,end:long,value:string>>"
 
 
@@ -43,6 +45,23 @@ def spans(text: Column, pattern: str) -> Column:
     return F.aggregate(pairs, start, step, lambda x: x["out"])
 
 
+def _labelled(text: Column) -> Column:
+    """Values in order, each with the labels before (``<``) and after (``>``) it; no label reaches past another value."""
+    gaps = F.split(text, VALUE, -1)
+    words = lambda x: F.filter(F.split(F.lower(x), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+    def labels(x: Column, k: Column) -> Column:
+        before, after = words(F.right(F.get(gaps, k), F.lit(_NEAR))), words(F.left(F.get(gaps, k + 1), F.lit(_NEAR)))
+        some = []
+        for n in range(1, LABEL_WORDS + 1):
+            some.append(F.when(F.size(before) >= n, F.concat(F.lit("<"), F.array_join(F.slice(before, -n, n), " "))))
+            some.append(F.when(F.size(after) >= n, F.concat(F.lit(">"), F.array_join(F.slice(after, 1, n), " "))))
+        value = F.regexp_replace(x["value"], r"[.,;:!?)\x27\x22]++$", "")
+        return F.struct(x["start"].alias("start"), (x["start"] + F.length(value)).alias("end"), value.alias("value"), F.array_compact(F.array(*some)).alias("labels"))
+
+    return F.transform(spans(text, VALUE), labels)
+
+
 def _found(text: Column) -> dict[str, Column]:
     digits = lambda x: F.regexp_replace(x["value"], "[^0-9]", "")
     none = F.array().cast(_SPAN)
@@ -104,7 +123,7 @@ def personal_data(documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     kinds = _found(text)
-    label = F.when(text.rlike(r"[:=]"), spans(text, LABELLED)).otherwise(F.array().cast(_SPAN))
+    label = F.when(text.rlike("[0-9@]"), _labelled(text))
     known = stored(
         documents.select("doc_id", F.xxhash64(text).alias("text_id"), *(v.alias(k) for k, v in kinds.items()), label.alias("labels"))
         .select(
@@ -114,15 +133,11 @@ def personal_data(documents: DataFrame) -> DataFrame:
         ),
         "personal-data",
     )
-    head = F.regexp_extract("x.value", r"^[^:=]*+[:=]\x20?", 0)
-    value = F.struct((F.col("x.start") + F.length("head")).alias("start"), F.col("x.end").alias("end"))
     labelled = (
-        known.where(F.size("labels") > 0).select("doc_id", "text_id", "base", F.explode("labels").alias("x")).withColumn("head", head)
-        .select(
-            "doc_id", "text_id", F.trim(F.regexp_replace(F.lower("head"), r"\x20*[:=]\x20?$", "")).alias("label"),
-            F.expr("substring(x.value, length(head) + 1)").alias("value"), value.alias("at"), "base",
-        )
+        known.where(F.size("labels") > 0).select("doc_id", "text_id", "base", F.explode("labels").alias("at"))
+        .select("doc_id", "text_id", F.explode("at.labels").alias("label"), F.col("at.value").alias("value"), "at", "base")
         .withColumn("seed", F.exists("base", lambda b: (b["start"] < F.col("at.end")) & (b["end"] > F.col("at.start"))))
+        .drop("base")
     )
     trusted = trusted_labels(labelled.select("label", "value", "seed"))
     more = (
