@@ -22,7 +22,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that share 80% of their word pairs or more, grouped; one of each group is kept."""
-    return near_duplicates(_table(spark, data_dir, "documents"), width=2)
+    return near_duplicates(_table(spark, data_dir, "documents"), width=2).drop("text_id")
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

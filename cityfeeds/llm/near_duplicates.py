@@ -27,7 +27,7 @@ from cityfeeds.llm.grouping import by_cell, cells, components, stored, whole_cel
 
 SAMPLES, BANDS, BAND_ROWS, SKETCH_BITS = 128, 20, 4, 512
 CELL_ROWS = 4000
-SIGNATURE = "doc_id long, n_shingles long, set_id long, bands array<long>, sketch binary"
+SIGNATURE = "doc_id long, text_id long, n_shingles long, set_id long, bands array<long>, sketch binary"
 
 
 def _shingles(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,11 +83,11 @@ def _signatures(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
             sketch = np.packbits((flips & 1).astype(bool).reshape(-1, SKETCH_BITS), axis=1)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(_set_ids(sets, bounds)),
+                    batch.column("doc_id"), batch.column("text_id"), pa.array(sizes, pa.int64()), pa.array(_set_ids(sets, bounds)),
                     pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel().view(np.int64)),
                     pa.array([x.tobytes() for x in sketch], pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "set_id", "bands", "sketch"],
+                names=["doc_id", "text_id", "n_shingles", "set_id", "bands", "sketch"],
             )
 
     return run
@@ -183,7 +183,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     """Groups of documents whose shingle sets overlap by ``percent`` of their union or more.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.
-    Returns a row per input row: ``doc_id``, ``n_shingles`` (size of the set of
+    Returns a row per input row: ``doc_id``, ``text_id`` (tells apart repeated
+    ids with other texts), ``n_shingles`` (size of the set of
     ``width``-word shingles), ``component_id`` (smallest doc_id of the group)
     and ``kept`` (whether the document is that one). Links chain: a group is
     everything reachable. A text of fewer words is one shingle; an empty or
@@ -191,7 +192,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     (its component_id is null and it is kept). Repeated rows get equal results.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    signatures = stored(texts.mapInArrow(_signatures(width), SIGNATURE), "signatures")
+    named_texts = texts.withColumn("text_id", F.xxhash64(F.coalesce("text", F.lit(""))))
+    signatures = stored(named_texts.mapInArrow(_signatures(width), SIGNATURE), "signatures")
     named = signatures.where("doc_id is not null and n_shingles > 0")
     same = stored(
         named.groupBy("set_id").agg(
@@ -212,10 +214,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     grouped = same.select("set_id", "doc_id").join(links, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (
-        signatures.select("doc_id", "n_shingles", "set_id")
+        signatures.select("doc_id", "text_id", "n_shingles", "set_id")
         .join(grouped.join(least, "component").select("set_id", "component_id"), "set_id", "left")
         .select(
-            "doc_id", "n_shingles",
+            "doc_id", "text_id", "n_shingles",
             F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
         )
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
