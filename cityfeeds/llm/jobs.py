@@ -14,6 +14,7 @@ from cityfeeds.llm.source_mix import mix_sources
 from cityfeeds.llm.text_likelihood import text_likelihoods
 from cityfeeds.llm.toxicity import toxicity_scores
 from cityfeeds.llm.vector_duplicates import vector_duplicates
+from cityfeeds.llm.word_encoding import default_file, word_encoding_digests
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,6 +51,15 @@ def piece_encoding(spark: SparkSession, data_dir: str, model_file: str | None =
     return encode_pieces(_table(spark, data_dir, "documents"), model_file or default_model())
 
 
+def word_encoding(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Digests of every document's word tokens and of what they decode to.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder that the environment
+    variable TOKENIZER_DIR names, unless ``tokenizer_file`` says otherwise.
+    """
+    return word_encoding_digests(_table(spark, data_dir, "documents"), tokenizer_file or default_file())
+
+
 def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links between embeddings of one label with a cosine of 0.98 or more, and their groups."""
     return vector_duplicates(_table(spark, data_dir, "embeddings"), 0.98)
