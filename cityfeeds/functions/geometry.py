@@ -3,10 +3,10 @@
 ``geometry.coordinates`` is either a point ``[lon, lat]`` (extra numbers such
 as an altitude are ignored) or a line ``[[lon, lat], ...]``, whose
 representative point is its vertex at zero-based index ``n // 2`` - not a
-centroid. Anything else (empty, too short, nested deeper, not JSON) gives
-no point. The outer array is parsed with raw element texts and only the
-chosen element is parsed as numbers, so long lines are not parsed vertex by
-vertex.
+centroid. Anything else (empty, too short, nested deeper, a vertex that is no
+list of numbers, not JSON) gives no point. The outer array is parsed with raw
+element texts; only the chosen one is parsed as numbers, the others are just
+checked for their form.
 """
 
 from __future__ import annotations
@@ -15,6 +15,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# An array of two numbers or more.
+_VERTEX = rf"^\s*\[\s*{_NUMBER}\s*(?:,\s*{_NUMBER}\s*)+\]\s*$"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -26,11 +31,12 @@ def coordinate_items(coordinates_json: Column | str) -> Column:
 
 def chosen_point(items: Column | str, coordinates_json: Column | str) -> Column:
     """The point's numbers: the middle vertex of a line, or the array itself."""
-    it = _col(items)
-    n = F.size(it)
-    is_line = F.get(it, 0).rlike(r"^\s*\[\s*-?[0-9]")
-    text = F.when(is_line, F.get(it, F.floor(n / 2).cast("int"))).otherwise(_col(coordinates_json))
-    return F.when(n >= 1, F.from_json(text, "array<double>"))
+    it, whole = _col(items), _col(coordinates_json)
+    middle = F.get(it, F.floor(F.size(it) / 2).cast("int"))
+    # In quotes, a vertex would be text; unquoted by the parser, it would look like numbers.
+    is_line = (F.size(it) >= 1) & ~F.contains(whole, F.lit('"')) & F.forall(it, lambda v: F.coalesce(v.rlike(_VERTEX), F.lit(False)))
+    text = F.when(whole.rlike(_VERTEX), whole).when(is_line, middle)
+    return F.from_json(text, "array<double>")
 
 
 def point_struct(numbers: Column | str) -> Column:

@@ -25,7 +25,7 @@ from cityfeeds.plans.feeds import prepare_incidents, prepare_pollution, prepare_
 from cityfeeds.plans.history import history_days, store_feeds
 from cityfeeds.plans.recent import recent_incidents, recent_pollution, recent_traffic, recent_weather
 from cityfeeds.plans.state import merge_incident_state
-from cityfeeds.schemas import INCIDENT_KNOWN, POLLUTION_KNOWN, struct_of
+from cityfeeds.schemas import INCIDENT_KNOWN, struct_of
 from cityfeeds.session import fresh_dir
 from cityfeeds.sources import feeds, sinks
 from cityfeeds.streaming import incidents as st_incidents
@@ -418,11 +418,12 @@ def stream_normalize_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_incident_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct-incident counts per city and category kept current by a stateful stream."""
+    """Distinct-incident counts per city and category over all messages that a stream took in."""
     root = fresh_dir(spark, "streams/incident_category_counts")
     src = streaming_sources.message_stream(spark, _landing(data_dir, "incident_messages"))
     st_incidents.start_category_counts(src, f"{root}/table", f"{root}/checkpoint").awaitTermination()
-    return st_incidents.current_category_counts(spark, f"{root}/table")
+    counts = st_incidents.current_category_counts(spark, f"{root}/table")
+    return _publish_and_export(spark, counts, "CurrentIncidentCounts", "stream_incident_category_counts")
 
 
 def stream_daily_pollution_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,10 +431,7 @@ def stream_daily_pollution_mean(spark: SparkSession, data_dir: str) -> DataFrame
     root = fresh_dir(spark, "streams/daily_pollution_mean")
     src = streaming_sources.pollution_stream(spark, _landing(data_dir, "pollution_raw"))
     st_pollution.start_daily_mean(src, f"{root}/table", f"{root}/checkpoint").awaitTermination()
-    table = st_pollution.current_daily_mean(spark, f"{root}/table")
-    if table is None:
-        return reports.daily_pollution(src.sparkSession.createDataFrame([], struct_of(POLLUTION_KNOWN)), how="mean")
-    return table
+    return st_pollution.current_daily_mean(spark, f"{root}/table")
 
 
 def stream_weather_pollution_join(spark: SparkSession, data_dir: str) -> DataFrame:

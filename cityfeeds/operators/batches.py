@@ -1,41 +1,56 @@
 """Tables stored by day that grow by named batches.
 
-A batch adds its own files and leaves earlier ones alone. Its rows appear when
-its commit does; a batch whose name is already there is not stored again. So a
-batch can be repeated after any crash.
+Each batch writes files of its own. When all of them are there, one row is added to
+the table of finished batches, and only rows of finished batches are read. So a
+batch can be repeated after any crash, and none is stored twice.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cityfeeds.operators.keyed import commit, last_commit
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def finished(spark: SparkSession, root: str) -> DataFrame:
+    """``name`` of each stored batch, and the ``written`` part that holds its rows."""
+    done = read_or_empty(spark, f"{root}/finished", "name string, written string")
+    return done.groupBy("name").agg(F.min("written").alias("written"))
 
 
 def has_batch(spark: SparkSession, root: str, name: str) -> bool:
-    return name in last_commit(spark, root)[1]
+    return not finished(spark, root).where(F.col("name") == name).isEmpty()
+
+
+def finish(spark: SparkSession, root: str, name: str, written: str) -> None:
+    spark.createDataFrame([(name, written)], "name string, written string").coalesce(1).write.mode("append").parquet(f"{root}/finished")
 
 
 def add_batch(spark: SparkSession, root: str, name: str, tables: dict[str, DataFrame]) -> None:
     """Store rows of several tables, each with a ``day`` column, as one batch."""
-    number, batches = last_commit(spark, root)
-    if name in batches:
+    if has_batch(spark, root, name):
         return
-    attempt = f"b{uuid.uuid4().hex}"
+    written = f"b{uuid.uuid4().hex}"
     for table, rows in tables.items():
-        rows.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(f"{root}/{table}/batch={attempt}")
-    commit(spark, root, number + 1, {**batches, name: attempt})
+        parts = rows.withColumn("written", F.lit(written)).hint("rebalance", F.col("day"))
+        parts.write.mode("append").partitionBy("day", "written").parquet(f"{root}/{table}")
+    finish(spark, root, name, written)
 
 
 def read_batches(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
     """All stored rows of ``table``; a filter on ``day`` skips the other days' files."""
-    batches = last_commit(spark, root)[1].values()
-    if not batches:
-        return spark.createDataFrame([], schema)
-    folder = f"{root}/{table}"
-    stored = spark.read.schema(schema).option("basePath", folder).parquet(*[f"{folder}/batch={b}" for b in batches])
-    return stored.select(*schema.names)
+    stored = read_or_empty(spark, f"{root}/{table}", T.StructType([*schema.fields, T.StructField("written", T.StringType())]))
+    return stored.join(finished(spark, root).select("written"), "written", "left_semi").select(*schema.names)

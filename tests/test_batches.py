@@ -26,7 +26,7 @@ def test_history_does_not_depend_on_batches_and_survives_a_crash(spark, sf0001,
 
     store_feeds(spark, parts, "second", *half(1))
     with monkeypatch.context() as m:
-        m.setattr(batches, "commit", lambda *_: 1 / 0)  # made up for the test: the driver is lost here
+        m.setattr(batches, "finish", lambda *_: 1 / 0)  # made up for the test: the driver is lost here
         with pytest.raises(ZeroDivisionError):
             store_feeds(spark, parts, "first", *half(0))
     for _ in range(2):

@@ -110,8 +110,9 @@ def test_classify_keeps_input_columns(spark):
 def test_odd_payloads(spark):
     """Made-up messages whose coordinates or ends are almost right."""
     good = _message(0, "a", 1, [10.0, 59.0])[1]
-    bad = [[10.0, None, 5.0], [None, 10.0, 59.0], ["10.0", "59.0"], "[10.0,59.0]", [[], [1.0, 2.0]]]
-    items = [_message(k, "a", 1, c) for k, c in enumerate(bad)] + [(10, good + " xyz"), (11, good + good), (12, good + "," + good)]
-    items += [_message(20, "a", 1, [10.0, 59.0, 3.0], start="soon"), (21, good + " ")]
+    bad = [[10.0, None, 5.0], [None, 10.0, 59.0], ["10.0", "59.0"], "[10.0,59.0]", [[], [1.0, 2.0]], [10.0, 59.0, None]]
+    bad += [[[1, 2], [3, 4], [5]], [[1], [3, 4]], [[1, 2], [3, 4], None], [[1, 2], [3, 4], "x"], ["[1,2]", [3, 4]], [[1, 2], 3]]
+    items = [_message(k, "a", 1, c) for k, c in enumerate(bad)] + [(15, good + " xyz"), (16, good + good), (17, good + "," + good)]
+    items += [_message(20, "a", 1, [10.0, 59.0, 3.0], start="soon"), (21, good + " "), _message(22, "a", 1, [[-1e-7, 2], [3, 4.5, 6]])]
     accepted = {r.msg_seq: r for r in normalize_messages(_frame(spark, items)).collect()}
-    assert set(accepted) == {20, 21} and accepted[20].start is None and accepted[20].lat == 59.0
+    assert set(accepted) == {20, 21, 22} and accepted[20].start is None and accepted[20].lat == 59.0
