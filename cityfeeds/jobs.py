@@ -20,6 +20,7 @@ from cityfeeds.operators.dedup import incident_survivors
 from cityfeeds.plans import incidents as inc
 from cityfeeds.plans import messages as msg
 from cityfeeds.plans import quality, reports
+from cityfeeds.plans.city_config import city_config_check
 from cityfeeds.plans.correlation import hourly_correlation
 from cityfeeds.plans.feeds import prepare_incidents, prepare_pollution, prepare_weather
 from cityfeeds.plans.history import history_days, store_feeds
@@ -27,7 +28,8 @@ from cityfeeds.plans.recent import recent_incidents, recent_pollution, recent_tr
 from cityfeeds.plans.state import merge_incident_state
 from cityfeeds.schemas import INCIDENT_KNOWN, struct_of
 from cityfeeds.session import fresh_dir
-from cityfeeds.sources import feeds, sinks
+from cityfeeds.sources import cities as city_files
+from cityfeeds.sources import feeds, landing, sinks
 from cityfeeds.streaming import incidents as st_incidents
 from cityfeeds.streaming import join as st_join
 from cityfeeds.streaming import pollution as st_pollution
@@ -312,6 +314,14 @@ def feed_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
+def check_city_files(spark: SparkSession, data_dir: str, centres_file: str, boxes_file: str) -> DataFrame:
+    """Cities of the two JSON city files and the three feeds, with how often each occurs where."""
+    return city_config_check(
+        city_files.read_city_centres(spark, centres_file), city_files.read_city_boxes(spark, boxes_file),
+        _weather(spark, data_dir), _pollution(spark, data_dir), _incidents(spark, data_dir),
+    )
+
+
 def weather_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather coverage per configured city."""
     return quality.weather_coverage(_cities(spark, data_dir), _weather(spark, data_dir))
@@ -346,6 +356,19 @@ def incident_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.rejected_messages(_messages(spark, data_dir))
 
 
+def land_message_files(spark: SparkSession, landing_path: str, feed_dir: str, *, whole_files: bool = False) -> DataFrame:
+    """Append the messages of new text files to the incident feed of ``feed_dir``.
+
+    Run it again whenever files have arrived: a checkpoint in ``feed_dir`` knows the
+    files taken in before. Rejected lines go to ``incident_rejects`` with their text.
+    Returns the whole feed.
+    """
+    lines = landing.message_file_stream(spark, landing_path, whole_files=whole_files)
+    feed = feeds.table_path(feed_dir, "incidents_raw")
+    st_incidents.start_normalize(lines, feed, f"{feed_dir}/incident_rejects", f"{feed_dir}/checkpoints").await_all()
+    return feeds.read_incidents(spark, feed)
+
+
 def export_incident_records_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised records written as JSON lines (nulls kept) and read back."""
     records = msg.normalize_messages(_messages(spark, data_dir), keep=())
