@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cityfeeds.operators.dedup import incident_survivors
 from cityfeeds.plans import incidents as inc
 from cityfeeds.plans import messages as msg
-from cityfeeds.plans import quality, reports
+from cityfeeds.plans import incident_time, pollution_time, quality, reports
 from cityfeeds.plans.city_config import city_config_check
 from cityfeeds.plans.correlation import hourly_correlation
 from cityfeeds.plans.feeds import prepare_incidents, prepare_pollution, prepare_weather
@@ -250,6 +250,16 @@ def daily_weather_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_weather_pollution(_weather(spark, data_dir), _pollution(spark, data_dir))
 
 
+def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of time in which a city's PM2.5 stayed above the health guideline."""
+    return pollution_time.pollution_episodes(_pollution(spark, data_dir))
+
+
+def pollution_rolling_24h_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean pollution of each city over the 24 hours before every sample."""
+    return pollution_time.rolling_means(_pollution(spark, data_dir))
+
+
 # ---- incident analytics --------------------------------------------------------
 
 def incidents_daily_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,6 +282,16 @@ def incidents_with_start_weather(spark: SparkSession, data_dir: str) -> DataFram
     return inc.with_start_weather(_incidents(spark, data_dir), _weather(spark, data_dir))
 
 
+def incident_last_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incident with the last weather its city reported before it started."""
+    return incident_time.with_last_weather(_incidents(spark, data_dir), _weather(spark, data_dir))
+
+
+def running_incidents_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents running at once in each city, at every moment at which that changes."""
+    return incident_time.running_incidents(_incidents(spark, data_dir))
+
+
 def incident_rates_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents of each category per observed hour of each weather code."""
     return inc.rates_by_weather(_incidents(spark, data_dir), _weather(spark, data_dir))
