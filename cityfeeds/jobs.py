@@ -20,11 +20,17 @@ from cityfeeds.operators.dedup import incident_survivors
 from cityfeeds.plans import incidents as inc
 from cityfeeds.plans import messages as msg
 from cityfeeds.plans import incident_time, pollution_time, quality, reports
+from cityfeeds.plans.board import situation_board
 from cityfeeds.plans.city_config import city_config_check
 from cityfeeds.plans.correlation import hourly_correlation
+from cityfeeds.plans.durations import estimated_durations
 from cityfeeds.plans.feeds import prepare_incidents, prepare_pollution, prepare_weather
 from cityfeeds.plans.history import history_days, store_feeds
+from cityfeeds.plans.hotspots import incident_hotspots
+from cityfeeds.plans.pollution_model import pm25_weather_model
 from cityfeeds.plans.recent import recent_incidents, recent_pollution, recent_traffic, recent_weather
+from cityfeeds.plans.roads import road_delays
+from cityfeeds.plans.screening import impossible_readings, without_impossible
 from cityfeeds.plans.state import merge_incident_state
 from cityfeeds.schemas import INCIDENT_KNOWN, struct_of
 from cityfeeds.session import fresh_dir
@@ -150,6 +156,11 @@ def weather_pollution_correlation(spark: SparkSession, data_dir: str) -> DataFra
     return hourly_correlation(_weather(spark, data_dir), _pollution(spark, data_dir))
 
 
+def pm25_from_weather_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, a linear model of PM2.5 by the weather of the hour, with its error on held-out days."""
+    return pm25_weather_model(_weather(spark, data_dir), _pollution(spark, data_dir))
+
+
 # ---- incident category counts ----------------------------------------------
 
 def incident_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,6 +313,21 @@ def pollution_by_incident_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.pollution_by_load(_incidents(spark, data_dir), _pollution(spark, data_dir))
 
 
+def incident_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to eight places per city around which incidents gather."""
+    return incident_hotspots(_incidents(spark, data_dir))
+
+
+def incident_duration_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known and estimated duration of each incident."""
+    return estimated_durations(_incidents(spark, data_dir))
+
+
+def road_delay_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents and their delays per city and road."""
+    return road_delays(_messages(spark, data_dir))
+
+
 def incidents_in_city_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident points paired with every city box containing them."""
     return inc.in_city_boxes(_incidents(spark, data_dir), _cities(spark, data_dir))
@@ -334,6 +360,15 @@ def feed_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
+def screen_feed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impossible readings of both measured feeds, which are also written without them."""
+    weather, pollution = _weather(spark, data_dir), _pollution(spark, data_dir)
+    root = fresh_dir(spark, "screened")
+    without_impossible(weather).write.parquet(feeds.table_path(root, "weather_raw"))
+    without_impossible(pollution).write.parquet(feeds.table_path(root, "pollution_raw"))
+    return impossible_readings(weather, pollution)
+
+
 def check_city_files(spark: SparkSession, data_dir: str, centres_file: str, boxes_file: str) -> DataFrame:
     """Cities of the two JSON city files and the three feeds, with how often each occurs where."""
     return city_config_check(
@@ -439,6 +474,12 @@ def recent_traffic_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def city_situation_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per configured city with its newest weather, air quality and running incidents."""
+    return situation_board(
+        _cities(spark, data_dir), _weather(spark, data_dir), _pollution(spark, data_dir), _incidents(spark, data_dir), RECENT_AS_OF
+    )
+
 
 # ---- streams -----------------------------------------------------------------
 # Each stream job runs its query over everything landed so far (available-now
