@@ -22,6 +22,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(name: str, *frames: DataFrame) -> str:
+    """``name``, with underscores before it until no column of ``frames`` has it."""
+    taken = {c.lower() for df in frames for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def cells(df: DataFrame, key: str, member: str | Column, size: int) -> DataFrame:
     """Deal the rows of each ``key`` into cells in which every two rows of the key meet.
 
