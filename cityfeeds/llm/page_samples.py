@@ -49,4 +49,23 @@ PAGES: list[list[str]] = [
         "<div class='comment-list'><div class='comment'><p>My beans froze last year, so be careful with the date.</p></div></div></main>",
         "<footer><p>Garden Friends, 12 Mill Lane. Open from nine to five.</p></footer>",
     ],
+    [
+        "<div class='topbar'><a href='/in'>Sign in</a> <a href='/new'>Register</a></div><div id='header'><h2>City Runners Forum</h2></div>",
+        "<div class='breadcrumbs'><a href='/'>Forum</a> / <a href='/k'>Knees</a></div>",
+        Main("<div class='story-body no-sidebar'><h1>Running after forty</h1><p>Start with ten minutes every second day, and walk when you are out of breath.</p>"),
+        Main("<table><tr><th>Week</th><td>Minutes</td></tr><tr><th>1</th><td>10</td></tr></table><pre>walk, run, walk</pre>"),
+        "<div class='newsletter-box'>One letter a week, no nonsense. Sign up below.</div>",
+        Main("<p>After a month, add a <em>slow</em> long run on Sundays.</p><p>Drink enough.</p></div>"),
+        "<article class='comment' id='comment-7'><p>I began at fifty and ran my first race last spring, so never give up.</p></article>",
+        "<article class='comment' id='comment-8'><p>Which shoes do you recommend for wide feet and wet grass?</p></article>",
+        "<div class='related-posts'><h4>More</h4><a href='/z'>Stretching for beginners</a></div><div id='colophon'>City Runners 2019</div>",
+    ],
+    [
+        "<header><h1><a href='/'>The Valley Post</a></h1><form role='search'><input><label>Search the archive</label></form></header>",
+        Main("<main class='has-sidebar'><article class='post category-social comments-open'><h1>Bridge reopened</h1><p>The old stone bridge carries carts again.</p>"),
+        "<aside class='promo'>Read three months for the price of one.</aside>",
+        Main("<p>Masons replaced forty stones and cleaned the arches.</p><figure><img src='b'><figcaption>The bridge in May</figcaption></figure></article>"),
+        "</main><aside class='sidebar'><h3>Most read</h3><ol><li><a href='/1'>Fair cancelled</a></li><li><a href='/2'>New baker in town</a></li></ol></aside>",
+        "<div class='disqus'><p>My grandfather built that wall, and it still stands.</p></div><footer><p>Printed on paper from the valley.</p></footer>",
+    ],
 ]

@@ -47,14 +47,36 @@ PART_WORDS = {
     "form": {"login", "search", "signup"},
     "main": {"article", "content", "entry", "main", "post", "story"},
 }
+# A name with one of these tells how an element looks or what it is filed under (has-sidebar, comments-open, ad-free), not what it is.
+STATES = {
+    "category", "closed", "disabled", "enabled", "format", "free", "has", "hidden", "hide", "is", "no", "off", "on", "open", "show", "status", "tag", "target",
+    "type", "with", "without",
+}
 
 MOST_COST = -2.0
 
 
 @cache
 def _part(name: str, named: str) -> str | None:
-    found = set(_WORD.findall(named.lower()))
-    return next((part for part, words in PART_WORDS.items() if words & found), None) or PARTS.get(name)
+    """The part of a page that an element is, by its name and by each name in its class, id and role.
+
+    Of a name made of several words the last known one counts: an article-sidebar is a
+    sidebar. Names of one word go before longer ones, and main text before the rest.
+    Main and article elements are what they are called, except comments and adverts.
+    """
+    found: dict[bool, set[str]] = {True: set(), False: set()}
+    for each in named.lower().split():
+        words = _WORD.findall(each)
+        parts = [part for w in words for part, known in PART_WORDS.items() if w in known]
+        if parts and not STATES & set(words):
+            found[len(words) == 1 and words[0] == each].add(parts[-1])
+    if name == "main":
+        return "main"
+    order = ["main", *PART_WORDS]
+    said = next((part for sure in (True, False) for part in order if part in found[sure]), None)
+    if PARTS.get(name) == "main" and said not in ("comment", "advert"):
+        return "main"
+    return said or PARTS.get(name)
 
 
 @dataclass
@@ -217,19 +239,29 @@ def learn(pages: list[list[str]]) -> Weights:
     )
 
 
-def main_text(page: str | None, weights: Weights) -> str:
-    """The blocks of the main text, one a line; empty if no stretch of the page scores above zero."""
-    found = placed(page or "")
-    best, best_range, total, first = 0.0, (0, 0), 0.0, 0
-    for k, piece in enumerate(found):
-        if piece.words is None:
-            total += weights.tags.get(piece.kind, weights.other_tag)
-        else:  # a run that is left out anyway costs little, so that a long advert doesn't cut an article in two
-            total += max(MOST_COST, len(piece.words) * weights.words[piece.kind])
+def best_stretch(scores: list[float]) -> tuple[int, int]:
+    """Start and end of the stretch with the highest sum; both 0 if none is above zero."""
+    best, found, total, first = 0.0, (0, 0), 0.0, 0
+    for k, score in enumerate(scores):
+        total += score
         if total <= 0:
             total, first = 0.0, k + 1
         elif total > best:
-            best, best_range = total, (first, k + 1)
+            best, found = total, (first, k + 1)
+    return found
+
+
+def _score(piece: Piece, weights: Weights) -> float:
+    if piece.words is None:
+        return weights.tags.get(piece.kind, weights.other_tag)
+    # A run that is left out anyway costs little, so that a long advert doesn't cut an article in two.
+    return max(MOST_COST, len(piece.words) * weights.words[piece.kind])
+
+
+def main_text(page: str | None, weights: Weights) -> str:
+    """The blocks of the main text, one a line; empty if no stretch of the page scores above zero."""
+    found = placed(page or "")
+    best_range = best_stretch([_score(piece, weights) for piece in found])
     blocks: dict[int, list[Piece]] = {}
     for piece in found[slice(*best_range)]:
         if piece.words is not None:
