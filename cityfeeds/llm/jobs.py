@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityfeeds.llm.licenses import scan_licenses
 from cityfeeds.llm.near_duplicates import near_duplicates
 from cityfeeds.llm.page_text import page_texts
 from cityfeeds.llm.personal_data import personal_data, personal_data_digests
@@ -77,6 +78,18 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_texts(_table(spark, data_dir, "pages"))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence that each document states; the three last columns are null where it states none.
+
+    A document is a file named by its id in the folder of its source. Sources without
+    licence files have nothing to pass on to their documents.
+    """
+    documents = _table(spark, data_dir, "documents")
+    files = documents.select(F.concat_ws("/", "source", F.col("doc_id").cast("string")).alias("path"), "text")
+    found = scan_licenses(files)
+    return found.select(F.regexp_extract("path", "[^/]*$", 0).cast(documents.schema["doc_id"].dataType).alias("doc_id"), "license", "score", "found_in")
+
+
 def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document; a seventh of them, by checksum of the id, teaches nothing."""
     return text_likelihoods(_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2, group="lang")

@@ -38,8 +38,6 @@ NOTICE = r"(?i)licen[cs]e|copyright|rights reserved|public domain|permission is
 LICENSE_FILE = r"(?i)^(?:licen[cs]e|copying|unlicense)(?:[.-].*)?$"
 TEXTS = Path(__file__).with_name("license_texts")
 RESERVED = "proprietary"
-HEADER_LINES = 100
-HEADER_WORDS = 250
 _COMMENT = r"^\s*(?:#|//|/?\*|--|;|%|<!--)"
 _SENTENCE_END = r"\n|(?<=[.!?])\x20+(?=\p{Lu})"
 
@@ -79,7 +77,8 @@ def match_templates(sentences: DataFrame, templates: list[tuple[str, str]], leas
     return best.select("key", F.col("best.license").alias("license"), (-F.col("best.below")).alias("score")).where(F.col("score") >= least)
 
 
-def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = None, least: float = 0.75) -> DataFrame:
+def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = None, least: float = 0.75,
+                  header_lines: int = 100, header_words: int = 250) -> DataFrame:
     """Licence of every file.
 
     ``files`` needs ``path`` (parts joined by ``/``) and ``text``; other columns
@@ -88,13 +87,17 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = No
     directory with a final slash). A file with several notices has the one that
     matches best. Where nothing applies, also for null and empty texts outside
     a licensed directory, the three are null. Rows with a null path are left out.
+
+    Sentences are compared wherever they stand. Besides, a licence file is compared as a
+    whole, and of other files the header: the comments in the first ``header_lines``
+    lines, and the first ``header_words`` words.
     """
     files = files.where("path is not null").select("path", "text")
     name = F.regexp_extract("path", "[^/]*$", 0)
     sentence = F.transform(F.filter(F.split("text", _SENTENCE_END), lambda x: x.rlike(NOTICE)), F.trim)
-    first = F.slice(F.split("text", "\n", HEADER_LINES + 1), 1, HEADER_LINES)
+    first = F.slice(F.split("text", "\n", header_lines + 1), 1, header_lines)
     comments = F.array_join(F.filter(first, lambda x: x.rlike(_COMMENT)), "\n")
-    opening = F.array_join(F.slice(F.split("text", r"\s+", HEADER_WORDS + 1), 1, HEADER_WORDS), " ")
+    opening = F.array_join(F.slice(F.split("text", r"\s+", header_words + 1), 1, header_words), " ")
     whole = F.when(name.rlike(LICENSE_FILE), F.array("text")).otherwise(F.filter(F.array(comments, opening), lambda x: x.rlike(NOTICE)))
     noted = stored(
         files.select("path", *(F.when(F.col("text").rlike(NOTICE), x).alias(k) for k, x in (("sentences", sentence), ("passages", whole)))),
