@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cityfeeds.functions import parse_slot_time
 
@@ -13,13 +14,20 @@ from cityfeeds.functions import parse_slot_time
 def repeat_counts(feeds: dict[str, DataFrame]) -> DataFrame:
     """Rows, distinct rows (all columns, NULLs equal) and repeats per named feed.
 
-    One pass per feed: group by every column (partial aggregation collapses
-    repeats before the shuffle), then the number of groups is the distinct
-    count and the sum of group sizes the row count.
+    One pass per feed: rows are grouped by a digest of all their columns, so that
+    long texts aren't shuffled. The number of groups is the distinct count and
+    the sum of group sizes the row count.
     """
+    def digest(df: DataFrame) -> Column:
+        exact = {
+            T.TimestampType: lambda c: F.unix_micros(c), T.DoubleType: lambda c: c + F.lit(0.0), T.FloatType: lambda c: c + F.lit(0.0)
+        }  # JSON cuts times to milliseconds and tells -0.0 from 0.0
+        values = [exact.get(type(f.dataType), lambda c: c)(F.col(f.name)).alias(f.name) for f in df.schema.fields]
+        return F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)
+
     parts = []
     for name, df in feeds.items():
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        groups = df.groupBy(digest(df)).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(groups.agg(
             F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
             F.count(F.lit(1)).alias("distinct_rows"),
