@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 _NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 # An array of two numbers or more.
-_VERTEX = rf"^\s*\[\s*{_NUMBER}\s*(?:,\s*{_NUMBER}\s*)+\]\s*$"
+_VERTEX = rf"\[\s*{_NUMBER}\s*(?:,\s*{_NUMBER}\s*)+\]"
 
 
 def _col(c: Column | str) -> Column:
@@ -33,9 +33,9 @@ def chosen_point(items: Column | str, coordinates_json: Column | str) -> Column:
     """The point's numbers: the middle vertex of a line, or the array itself."""
     it, whole = _col(items), _col(coordinates_json)
     middle = F.get(it, F.floor(F.size(it) / 2).cast("int"))
-    # In quotes, a vertex would be text; unquoted by the parser, it would look like numbers.
-    is_line = (F.size(it) >= 1) & ~F.contains(whole, F.lit('"')) & F.forall(it, lambda v: F.coalesce(v.rlike(_VERTEX), F.lit(False)))
-    text = F.when(whole.rlike(_VERTEX), whole).when(is_line, middle)
+    # Without its vertices, nothing is left of a line but the outer brackets and commas.
+    is_line = (F.size(it) >= 1) & F.regexp_replace(whole, _VERTEX, "").rlike(r"^\s*\[[\s,]*\]\s*$")
+    text = F.when(whole.rlike(rf"^\s*{_VERTEX}\s*$"), whole).when(is_line, middle)
     return F.from_json(text, "array<double>")
 
 

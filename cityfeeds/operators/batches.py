@@ -40,13 +40,14 @@ def finish(spark: SparkSession, root: str, name: str, written: str) -> None:
 
 
 def add_batch(spark: SparkSession, root: str, name: str, tables: dict[str, DataFrame]) -> None:
-    """Store rows of several tables, each with a ``day`` column, as one batch."""
+    """Store rows of several tables as one batch, by day where they have a ``day`` column."""
     if has_batch(spark, root, name):
         return
     written = f"b{uuid.uuid4().hex}"
     for table, rows in tables.items():
-        parts = rows.withColumn("written", F.lit(written)).hint("rebalance", F.col("day"))
-        parts.write.mode("append").partitionBy("day", "written").parquet(f"{root}/{table}")
+        days = [c for c in rows.columns if c == "day"]
+        parts = rows.hint("rebalance", *days).withColumn("written", F.lit(written))
+        parts.write.mode("append").partitionBy(*days, "written").parquet(f"{root}/{table}")
     finish(spark, root, name, written)
 
 

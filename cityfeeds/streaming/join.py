@@ -43,7 +43,7 @@ def start_hourly_join(weather: DataFrame, pollution: DataFrame, table_root: str,
         pairs = join_city_time(new_w, new_p.unionByName(old_p).drop("day")).unionByName(
             join_city_time(old_w, new_p.drop("day")))
         add_batch(spark, table_root, name, {
-            "weather": new_w, "pollution": new_p, "pairs": pairs.select("city", "time", "weather.*", "pollution.*", "day")})
+            "weather": new_w, "pollution": new_p, "pairs": pairs.select("city", "time", "weather.*", "pollution.*")})
         batch.unpersist()
 
     sink = arrivals.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(join)
@@ -54,5 +54,5 @@ def start_hourly_join(weather: DataFrame, pollution: DataFrame, table_root: str,
 def read_pairs(spark: SparkSession, table_root: str, extra: dict[str, T.DataType] | None = None) -> DataFrame:
     """All pairs so far; ``extra`` declares weather measures beyond the known ones."""
     fields = {"city": T.StringType(), "time": T.TimestampType(), **WEATHER_MEASURES, **(extra or {}),
-              "timestamp": T.LongType(), **POLLUTION_MEASURES, "day": T.DateType()}
-    return read_batches(spark, table_root, "pairs", struct_of(fields)).drop("day")
+              "timestamp": T.LongType(), **POLLUTION_MEASURES}
+    return read_batches(spark, table_root, "pairs", struct_of(fields))
