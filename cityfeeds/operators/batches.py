@@ -36,7 +36,8 @@ def has_batch(spark: SparkSession, root: str, name: str) -> bool:
 
 
 def finish(spark: SparkSession, root: str, name: str, written: str) -> None:
-    spark.createDataFrame([(name, written)], "name string, written string").coalesce(1).write.mode("append").parquet(f"{root}/finished")
+    row = spark.range(0, 1, 1, 1).select(F.lit(name).alias("name"), F.lit(written).alias("written"))
+    row.write.mode("append").parquet(f"{root}/finished")
 
 
 def add_batch(spark: SparkSession, root: str, name: str, tables: dict[str, DataFrame]) -> None:
