@@ -5,9 +5,12 @@ contexts each remember how often a one followed: the last two, three and five
 letters, across word borders; the word so far among the words of its group of
 texts, which is the count of the word told bit by bit; and the word so far after
 the word before it. Their predictions are combined as logits. A gate (place of
-the bit in its byte, and which of the longer contexts are known) selects the
+the digit in its byte, and which of the longer contexts are known) selects the
 weights. A last table maps mixed predictions to how often they came true.
 
+Frequent bytes are spelled by four bits, rare ones by up to sixteen. What is
+counted are whole digits of four bits; their bits' predictions follow from that.
+
 Counts, and the sums that the weights are fitted by, add up over texts, so they
 can be gathered in any number of tasks.
 """
@@ -23,16 +26,17 @@ from cityfeeds.llm import words
 
 LETTERS = (2, 3, 5)
 ORDERS = len(LETTERS) + 2
-SLOTS = 1 << 21
+LINES = 1 << 17  # of each context; a line tells how often each digit followed
+DIGITS = 4  # of the longest spelling of a byte
 GAP, END = 32, 10  # no word holds these bytes
-_SHIFT = np.uint64(64 - 21)
-_BLOCK = 1 << 13  # positions whose slots fit the processor's cache
+_SHIFT = np.uint64(64 - 17)
+_BLOCK = 1 << 15
 _KNOWN = 8
 _STEPS = 512
 _SPAN = 12.0
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_SALTS = words.mixed(np.arange(1, 17, dtype=np.uint64))
+_SALTS = words.mixed(np.arange(1, 19, dtype=np.uint64))
 
 
 @dataclass
@@ -79,60 +83,88 @@ def spelled(data: np.ndarray, hashes: np.ndarray, first: np.ndarray, last: np.nd
     return Spelled(symbols, contexts, starts)
 
 
-def slots(text: Spelled) -> Iterator[tuple[slice, int, np.ndarray, np.ndarray]]:
-    """For stretches of bytes and each of their bits: the slot of each context, and the bit. Half a byte shares a cache line."""
-    own = (np.arange(ORDERS) * SLOTS)[:, None]
-    for first in range(0, len(text.symbols), _BLOCK):
-        part = slice(first, min(first + _BLOCK, len(text.symbols)))
-        symbols, contexts = text.symbols[part].astype(np.int64), text.contexts[:, part]
-        for half in range(2):
-            line = (contexts + _SALTS[symbols >> 4] if half else contexts) >> _SHIFT
-            line = line.view(np.int64) + own
-            digit = symbols & 15 if half else symbols >> 4
-            for bit in range(4):
-                yield part, 4 * half + bit, line ^ (1 << bit | digit >> (4 - bit)), digit >> (3 - bit) & 1
+def letter_code(frequency: np.ndarray) -> np.ndarray:
+    """The rank of each byte, the most frequent first.
+
+    The first 15 ranks are spelled by one digit of four bits, the next 15 by two
+    and all others by four: running text takes little more than one digit a letter.
+    """
+    ranks = np.empty(256, dtype=np.uint8)
+    ranks[np.argsort(-frequency, kind="stable")] = np.arange(256)
+    return ranks
 
 
-def count_bits(text: Spelled, counts: np.ndarray) -> None:
-    """Add to ``counts`` how often a zero and a one followed in each slot."""
+def digits(text: Spelled, code: np.ndarray) -> Iterator[tuple[slice | np.ndarray, int, np.ndarray, np.ndarray]]:
+    """Where each digit of a stretch of bytes stands, its place in its byte, the line of each context, and its value."""
+    own = (np.arange(ORDERS) * LINES)[:, None]
+    for first in range(0, len(text.symbols), _BLOCK):
+        part = slice(first, min(first + _BLOCK, len(text.symbols)))
+        ranks, contexts = code[text.symbols[part]].astype(np.int64), text.contexts[:, part]
+        lines = lambda x: (((x >> _SHIFT).view(np.int64) + own) << 4)
+        yield part, 0, lines(contexts), np.minimum(ranks, 15)
+        more = np.flatnonzero(ranks >= 15)
+        if len(more):
+            ranks, contexts, more = ranks[more] - 15, contexts.take(more, axis=1), more + first
+            yield more, 1, lines(contexts + _SALTS[0]), np.minimum(ranks, 15)
+            rest = np.flatnonzero(ranks >= 15)
+            if len(rest):
+                ranks, contexts, more = ranks[rest] - 15, contexts.take(rest, axis=1), more[rest]
+                yield more, 2, lines(contexts + _SALTS[1]), ranks >> 4
+                yield more, 3, lines(contexts + _SALTS[2 + (ranks >> 4)]), ranks & 15
+
+
+def count_digits(text: Spelled, code: np.ndarray, counts: np.ndarray) -> None:
+    """Add to ``counts`` how often each digit followed in each line."""
     one = counts.dtype.type(1)  # numpy is many times slower when it has to convert
-    for _, _, at, value in slots(text):
-        np.add.at(counts, (2 * at + value).ravel(), one)
+    for _, _, line, digit in digits(text, code):
+        np.add.at(counts, (line + digit).ravel(), one)
 
 
 def logits(counts: np.ndarray) -> np.ndarray:
-    """What each slot predicts; 0 where nothing is known."""
-    pairs = counts.reshape(-1, 2).astype(np.float32)
-    return np.log((pairs[:, 1] + np.float32(0.3)) / (pairs[:, 0] + np.float32(0.3))).astype(np.float16)
+    """What each line predicts for the bits of a digit, by the bits before them; 0 where nothing is known.
+
+    The first bit is at place 1 of the line, those after it at twice that place, plus one after a one.
+    """
+    table = np.zeros((len(counts) // 16, 16), dtype=np.float16)
+    follow = counts.reshape(-1, 16).astype(np.float32)
+    for bit in (3, 2, 1, 0):
+        zero, one = follow[:, ::2], follow[:, 1::2]
+        table[:, 1 << bit : 2 << bit] = np.log((one + np.float32(0.3)) / (zero + np.float32(0.3)))
+        follow = zero + one
+    return table.ravel()
 
 
 @dataclass
 class BitMixer:
     """Mixing weights of each gate, and how often mixed predictions came true."""
 
-    weights: np.ndarray = field(default_factory=lambda: np.full((8, ORDERS, _KNOWN), 0.35))
-    ones: np.ndarray = field(default_factory=lambda: np.zeros((8, _STEPS)))
-    hits: np.ndarray = field(default_factory=lambda: np.zeros((8, _STEPS)))
+    weights: np.ndarray = field(default_factory=lambda: np.full((DIGITS, ORDERS, _KNOWN), 0.35))
+    ones: np.ndarray = field(default_factory=lambda: np.zeros((4 * DIGITS, _STEPS)))
+    hits: np.ndarray = field(default_factory=lambda: np.zeros((4 * DIGITS, _STEPS)))
 
-    def _mixed(self, text: Spelled, table: np.ndarray):
+    def _mixed(self, text: Spelled, code: np.ndarray, table: np.ndarray):
         weights = self.weights.astype(np.float32)
-        for part, bit, at, value in slots(text):
-            inputs = table.take(at)
+        for part, place, line, digit in digits(text, code):
+            inputs = table.take(line + 1, mode="clip")
             known = inputs[-3:] != 0
             gate = known[0] + 2 * known[1] + 4 * known[2]
-            yield part, bit, value, inputs, gate, (weights[bit].take(gate, axis=1) * inputs).sum(axis=0)
+            chosen = weights[place].take(gate, axis=1, mode="clip")
+            for bit in range(4):
+                if bit:
+                    inputs = table.take(line + (1 << bit | digit >> (4 - bit)), mode="clip")
+                yield part, 4 * place + bit, digit >> (3 - bit) & 1, inputs, gate, np.einsum("ij,ij->j", chosen, inputs)
 
-    def slopes(self, text: Spelled, table: np.ndarray) -> np.ndarray:
+    def slopes(self, text: Spelled, code: np.ndarray, table: np.ndarray) -> np.ndarray:
         """First and second derivatives of the cost by the weights of each gate."""
-        sums = np.zeros((8, _KNOWN, ORDERS, ORDERS + 1))
-        for _, bit, value, inputs, gate, mixed in self._mixed(text, table):
+        sums = np.zeros((DIGITS, _KNOWN, ORDERS, ORDERS + 1))
+        for _, bit, value, inputs, gate, mixed in self._mixed(text, code, table):
             one = 1 / (1 + np.exp(-mixed))
-            for g in range(_KNOWN):
+            miss, spread = one - value, one * (1 - one)
+            for g in np.flatnonzero(np.bincount(gate, minlength=_KNOWN)):
                 some = np.flatnonzero(gate == g)
-                if len(some):
-                    x, p = inputs[:, some].astype(np.float64), one[some]
-                    sums[bit, g, :, 0] += x @ (p - value[some])
-                    sums[bit, g, :, 1:] += (x * (p * (1 - p))) @ x.T
+                x = inputs.take(some, axis=1)
+                sums[bit // 4, g, :, 0] += x @ miss.take(some).astype(np.float32)
+                sums[bit // 4, g, :, 1:] += (x * spread.take(some)) @ x.T
         return sums
 
     def stepped(self, sums: np.ndarray) -> BitMixer:
@@ -142,22 +174,22 @@ class BitMixer:
         step = np.linalg.solve(sums[..., 1:] + 5 * np.eye(ORDERS), slope[..., None])[..., 0]
         return BitMixer(np.moveaxis(weights - np.clip(step, -0.5, 0.5), 2, 1))
 
-    def outcomes(self, text: Spelled, table: np.ndarray) -> np.ndarray:
+    def outcomes(self, text: Spelled, code: np.ndarray, table: np.ndarray) -> np.ndarray:
         """How often each step of the mixed prediction was met, and a one followed."""
-        sums = np.zeros((2, 8, _STEPS))
-        for _, bit, value, _, _, mixed in self._mixed(text, table):
+        sums = np.zeros((2, 4 * DIGITS, _STEPS))
+        for _, bit, value, _, _, mixed in self._mixed(text, code, table):
             step = _step(mixed)
             sums[0, bit] += np.bincount(step, minlength=_STEPS)
             sums[1, bit] += np.bincount(step, value, minlength=_STEPS)
         return sums
 
-    def scores(self, text: Spelled, table: np.ndarray) -> np.ndarray:
+    def scores(self, text: Spelled, code: np.ndarray, table: np.ndarray) -> np.ndarray:
         """Log10 probability of each text."""
         prior = 1 / (1 + np.exp(-np.linspace(-_SPAN, _SPAN, _STEPS)))
         one = (self.ones + 20 * prior) / (self.hits + 20)
         logs = np.log10(np.stack((1 - one, one), axis=1))  # both values of a bit share one whole
         total = np.zeros(len(text.symbols))
-        for part, bit, value, _, _, mixed in self._mixed(text, table):
+        for part, bit, value, _, _, mixed in self._mixed(text, code, table):
             total[part] += logs[bit].ravel().take(value * _STEPS + _step(mixed))
         return np.add.reduceat(total, text.starts[:-1]) if len(total) else total
 
