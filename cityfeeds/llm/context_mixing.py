@@ -32,6 +32,7 @@ GAP, END = 32, 10  # no word holds these bytes
 _SHIFT = np.uint64(64 - 17)
 _BLOCK = 1 << 15
 _KNOWN = 8
+_UNIT = np.float32(0.1)
 _STEPS = 512
 _SPAN = 12.0
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -121,15 +122,16 @@ def count_digits(text: Spelled, code: np.ndarray, counts: np.ndarray) -> None:
 
 
 def logits(counts: np.ndarray) -> np.ndarray:
-    """What each line predicts for the bits of a digit, by the bits before them; 0 where nothing is known.
+    """What each line predicts for the bits of a digit, by the bits before them, in units of ``_UNIT``; 0 where nothing is known.
 
     The first bit is at place 1 of the line, those after it at twice that place, plus one after a one.
     """
-    table = np.zeros((len(counts) // 16, 16), dtype=np.float16)
+    table = np.zeros((len(counts) // 16, 16), dtype=np.int8)  # small, so that more of it stays in the processor's cache
     follow = counts.reshape(-1, 16).astype(np.float32)
     for bit in (3, 2, 1, 0):
         zero, one = follow[:, ::2], follow[:, 1::2]
-        table[:, 1 << bit : 2 << bit] = np.log((one + np.float32(0.3)) / (zero + np.float32(0.3)))
+        units = np.log((one + np.float32(0.3)) / (zero + np.float32(0.3))) / _UNIT
+        table[:, 1 << bit : 2 << bit] = np.sign(units) * np.clip(np.rint(np.abs(units)), 1, 127)
         follow = zero + one
     return table.ravel()
 
@@ -145,13 +147,13 @@ class BitMixer:
     def _mixed(self, text: Spelled, code: np.ndarray, table: np.ndarray):
         weights = self.weights.astype(np.float32)
         for part, place, line, digit in digits(text, code):
-            inputs = table.take(line + 1, mode="clip")
+            inputs = table.take(line + 1, mode="clip") * _UNIT
             known = inputs[-3:] != 0
             gate = known[0] + 2 * known[1] + 4 * known[2]
             chosen = weights[place].take(gate, axis=1, mode="clip")
             for bit in range(4):
                 if bit:
-                    inputs = table.take(line + (1 << bit | digit >> (4 - bit)), mode="clip")
+                    inputs = table.take(line + (1 << bit | digit >> (4 - bit)), mode="clip") * _UNIT
                 yield part, 4 * place + bit, digit >> (3 - bit) & 1, inputs, gate, np.einsum("ij,ij->j", chosen, inputs)
 
     def slopes(self, text: Spelled, code: np.ndarray, table: np.ndarray) -> np.ndarray:
