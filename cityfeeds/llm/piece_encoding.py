@@ -168,7 +168,7 @@ class PieceEncoder:
         return self.library.decode(ids)
 
 
-def _encode(model: bytes):
+def _encode(model: bytes, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model)
         known: dict[str, tuple[int, ...]] = {}
@@ -178,16 +178,18 @@ def _encode(model: bytes):
                 known = {}
             fresh = list(set(chain.from_iterable(cut)) - known.keys())
             known.update(zip(fresh, encoder.encode_segments(fresh), strict=True))
-            sizes, digests, decoded = [], [], []
+            sizes, digests, decoded, pieces = [], [], [], []
             for segments in cut:
                 ids = list(chain.from_iterable(map(known.__getitem__, segments)))
                 sizes.append(len(ids))
+                if with_ids:
+                    pieces.append(np.array(ids, dtype=np.int32))
                 digests.append(hashlib.sha256(",".join(map(encoder.written.__getitem__, ids)).encode()).hexdigest())
                 decoded.append(hashlib.sha256(encoder.decode(ids).encode("utf-8", "replace")).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
+            columns = {"doc_id": batch.column("doc_id"), "n_tokens": pa.array(sizes, pa.int64()), "ids_sha256": pa.array(digests, pa.string()), "decoded_sha256": pa.array(decoded, pa.string())}
+            if with_ids:
+                columns["ids"] = pa.array(pieces, pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
@@ -196,19 +198,20 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
+def encode_pieces(documents: DataFrame, model_file: str, with_ids: bool = False) -> DataFrame:
     """Every text as piece ids and back.
 
     ``documents`` needs ``doc_id`` and ``text``; ``model_file`` is a
     SentencePiece BPE model that the driver can read (it is sent to the tasks
     with the function). Returns a row per input row: ``doc_id``, ``n_tokens``,
     ``ids_sha256`` (of the decimal ids joined by commas) and ``decoded_sha256``
-    (of the text that the ids decode to). A null text counts as empty and has
-    no ids. No begin or end id is added.
+    (of the text that the ids decode to); ``with_ids`` adds the ``ids``
+    themselves, an array. A null text counts as empty and has no ids. No begin
+    or end id is added.
     """
     with open(model_file, "rb") as f:
         model = f.read()
     kind = dict(documents.dtypes)["doc_id"]
     return documents.select("doc_id", "text").mapInArrow(
-        _encode(model), f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+        _encode(model, with_ids), f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
     )

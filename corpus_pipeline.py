@@ -48,8 +48,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Size and digest of the piece ids of each document of the mix."""
-    return encode_pieces(docs, default_model())
+    """The piece ids of each document of the mix, with their number and digests."""
+    return encode_pieces(docs, default_model(), with_ids=True)
 
 
 STAGES = [

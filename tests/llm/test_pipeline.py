@@ -1,7 +1,11 @@
 """The corpus pipeline as a whole, on made-up documents with columns that clash with names used inside."""
 
 import random
+from collections import Counter
 
+from sentencepiece import SentencePieceProcessor
+
+from cityfeeds.llm.piece_encoding import default_model
 from corpus_pipeline import STAGES, run
 
 EXTRA = ["of", "found", "text_id", "text_of", "copies", "copy", "times", "chars", "kept", "stratum", "size", "target"]
@@ -33,3 +37,5 @@ def test_documents_pass_all_stages_with_any_columns(spark, tmp_path):
             assert next(r.text for r in got if r.doc_id == 2).endswith("write to <email>")
     encoded = run(spark, folder)
     assert encoded.count() == len(got) and {r.doc_id for r in encoded.collect()} <= ids
+    library = SentencePieceProcessor(model_file=default_model())
+    assert Counter((r.doc_id, tuple(r.ids)) for r in encoded.collect()) == Counter((r.doc_id, tuple(library.encode(r.text))) for r in got)
