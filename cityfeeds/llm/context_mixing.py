@@ -4,15 +4,17 @@ A text is its words, a gap after each, and an end, spelled bit by bit. Five
 contexts each remember how often a one followed: the last two, three and five
 letters, across word borders; the word so far among the words of its group of
 texts, which is the count of the word told bit by bit; and the word so far after
-the word before it. Their predictions are combined as logits. A gate (place of
-the digit in its byte, and which of the longer contexts are known) selects the
-weights. A last table maps mixed predictions to how often they came true.
+the word before it. What each of them predicts is rounded to one of seven levels,
+and the levels are combined as logits. A gate (which of the longer contexts are
+known) selects the weights. Combinations of levels that are met often are
+corrected to how often they came true.
 
 Frequent bytes are spelled by four bits, rare ones by up to sixteen. What is
 counted are whole digits of four bits; their bits' predictions follow from that.
 
-Counts, and the sums that the weights are fitted by, add up over texts, so they
-can be gathered in any number of tasks.
+What followed each context, and how often each combination of levels came true,
+are counts in tables of fixed size. They add up over texts, so they can be
+gathered from any number of texts in any number of tasks.
 """
 
 from __future__ import annotations
@@ -31,12 +33,14 @@ DIGITS = 4  # of the longest spelling of a byte
 GAP, END = 32, 10  # no word holds these bytes
 _SHIFT = np.uint64(64 - 17)
 _BLOCK = 1 << 15
-_KNOWN = 8
-_UNIT = np.float32(0.1)
-_STEPS = 512
-_SPAN = 12.0
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+FIT_STEPS = 10
+CELLS = 4 * DIGITS << 16
+_EDGES = np.exp(np.array([-3.6, -1.9, -0.6, 0.6, 1.9, 3.6], dtype=np.float32))
+_LOGITS = np.array([0, -5, -2.7, -1.2, 0, 1.2, 2.7, 5])  # of each level
+_LANES = sum((np.arange(1 << 12, dtype=np.uint64) >> np.uint64(3 * b) & np.uint64(7)) << np.uint64(16 * b) for b in range(4))
+_VALUES = sum((np.arange(16, dtype=np.uint64) >> np.uint64(3 - b) & np.uint64(1)) << np.uint64(16 * b + 15) for b in range(4))
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _SALTS = words.mixed(np.arange(1, 19, dtype=np.uint64))
 
 
@@ -58,20 +62,18 @@ def spelled(data: np.ndarray, hashes: np.ndarray, first: np.ndarray, last: np.nd
     symbols = np.full(places[-1], GAP, dtype=np.uint8)
     before = places[:-1] - np.arange(len(sizes))
     letters = np.arange(sizes.sum())
-    symbols[letters + np.repeat(np.arange(len(sizes)), sizes)] = _LOWER[data[letters + np.repeat(begin - before, sizes)]]
+    symbols[letters + np.repeat(np.arange(len(sizes)), sizes)] = LOWER[data[letters + np.repeat(begin - before, sizes)]]
     symbols[places[closing + 1] - 1] = END
     starts = np.concatenate(([0], places[closing + 1]))
 
     contexts = np.empty((ORDERS, len(symbols)), dtype=np.uint64)
-    packed = np.zeros(len(symbols), dtype=np.uint64)
-    for k in range(1, max(LETTERS) + 1):
-        back = np.zeros(len(symbols), dtype=np.uint64)
-        back[k:] = symbols[:-k]
-        for j in range(k):  # nothing stands before a text
-            back[np.minimum(starts[:-1] + j, starts[1:] - 1)[starts[:-1] + j < starts[1:]]] = 0
-        packed |= back << np.uint64(8 * (k - 1))
-        if k in LETTERS:
-            contexts[LETTERS.index(k)] = packed * np.uint64(words.BASE)
+    padded = np.concatenate((np.zeros(8, np.uint8), symbols))
+    packed = np.ndarray(len(symbols), "<u8", padded, strides=(1,)).astype(np.uint64)  # the eight letters before each, the nearest on top
+    for j in range(max(LETTERS)):  # nothing stands before a text
+        at = starts[:-1][starts[:-1] + j < starts[1:]] + j
+        packed[at] &= np.uint64((1 << 64) - (1 << 64 - 8 * j))
+    for k, letters in enumerate(LETTERS):
+        contexts[k] = (packed >> np.uint64(64 - 8 * letters)) * np.uint64(words.BASE)
     up, down = words.powers(len(symbols) + 1)
     sums = np.zeros(len(symbols) + 1, dtype=np.uint64)
     np.cumsum(words.LOWER_WORDS[symbols] * up[: len(symbols)], out=sums[1:])
@@ -122,80 +124,74 @@ def count_digits(text: Spelled, code: np.ndarray, counts: np.ndarray) -> None:
 
 
 def logits(counts: np.ndarray) -> np.ndarray:
-    """What each line predicts for the bits of a digit, by the bits before them, in units of ``_UNIT``; 0 where nothing is known.
+    """How sure each line is of the four bits of each digit, as four levels packed into one number.
 
-    The first bit is at place 1 of the line, those after it at twice that place, plus one after a one.
+    Level 0 means that nothing is known. The others go from a sure zero to a sure one.
     """
-    table = np.zeros((len(counts) // 16, 16), dtype=np.int8)  # small, so that more of it stays in the processor's cache
     follow = counts.reshape(-1, 16).astype(np.float32)
+    table = np.zeros((len(follow), 16), dtype=np.uint16)
     for bit in (3, 2, 1, 0):
         zero, one = follow[:, ::2], follow[:, 1::2]
-        units = np.log((one + np.float32(0.3)) / (zero + np.float32(0.3))) / _UNIT
-        table[:, 1 << bit : 2 << bit] = np.sign(units) * np.clip(np.rint(np.abs(units)), 1, 127)
+        ratio = (one + np.float32(0.3)) / (zero + np.float32(0.3))
+        level = np.ones(ratio.shape, dtype=np.uint16)
+        for edge in _EDGES:
+            level += ratio > edge
         follow = zero + one
+        level[follow == 0] = 0
+        table |= np.repeat(level << np.uint16(3 * bit), 16 >> bit, axis=1)
     return table.ravel()
 
 
+def _cells(text: Spelled, code: np.ndarray, table: np.ndarray) -> Iterator[tuple[slice | np.ndarray, np.ndarray]]:
+    """Where each digit stands, and for its four bits the number of their cell: place, value and the level of every context."""
+    for part, place, line, digit in digits(text, code):
+        levels = table.take(line + digit, mode="clip")
+        packed = _VALUES.take(digit, mode="clip")  # a lane of 16 bits for each bit of the digit
+        for k in range(ORDERS):
+            packed += _LANES.take(levels[k], mode="clip") << np.uint64(3 * k)
+        yield part, packed.view(np.uint16).reshape(-1, 4).T.astype(np.int64, order="C") + (np.arange(4 * place, 4 * place + 4)[:, None] << 16)
+
+
+def count_outcomes(text: Spelled, code: np.ndarray, table: np.ndarray, outcomes: np.ndarray) -> None:
+    """Add to ``outcomes`` how often each cell was met; ``table`` must not know the texts."""
+    one = outcomes.dtype.type(1)
+    for _, cell in _cells(text, code, table):
+        np.add.at(outcomes, cell.ravel(), one)
+
+
 @dataclass
 class BitMixer:
-    """Mixing weights of each gate, and how often mixed predictions came true."""
-
-    weights: np.ndarray = field(default_factory=lambda: np.full((DIGITS, ORDERS, _KNOWN), 0.35))
-    ones: np.ndarray = field(default_factory=lambda: np.zeros((4 * DIGITS, _STEPS)))
-    hits: np.ndarray = field(default_factory=lambda: np.zeros((4 * DIGITS, _STEPS)))
-
-    def _mixed(self, text: Spelled, code: np.ndarray, table: np.ndarray):
-        weights = self.weights.astype(np.float32)
-        for part, place, line, digit in digits(text, code):
-            inputs = table.take(line + 1, mode="clip") * _UNIT
-            known = inputs[-3:] != 0
-            gate = known[0] + 2 * known[1] + 4 * known[2]
-            chosen = weights[place].take(gate, axis=1, mode="clip")
-            for bit in range(4):
-                if bit:
-                    inputs = table.take(line + (1 << bit | digit >> (4 - bit)), mode="clip") * _UNIT
-                yield part, 4 * place + bit, digit >> (3 - bit) & 1, inputs, gate, np.einsum("ij,ij->j", chosen, inputs)
-
-    def slopes(self, text: Spelled, code: np.ndarray, table: np.ndarray) -> np.ndarray:
-        """First and second derivatives of the cost by the weights of each gate."""
-        sums = np.zeros((DIGITS, _KNOWN, ORDERS, ORDERS + 1))
-        for _, bit, value, inputs, gate, mixed in self._mixed(text, code, table):
-            one = 1 / (1 + np.exp(-mixed))
-            miss, spread = one - value, one * (1 - one)
-            for g in np.flatnonzero(np.bincount(gate, minlength=_KNOWN)):
-                some = np.flatnonzero(gate == g)
-                x = inputs.take(some, axis=1)
-                sums[bit // 4, g, :, 0] += x @ miss.take(some).astype(np.float32)
-                sums[bit // 4, g, :, 1:] += (x * spread.take(some)) @ x.T
-        return sums
-
-    def stepped(self, sums: np.ndarray) -> BitMixer:
-        """The mixer after a Newton step; gates with few examples stay near the first weights."""
-        weights = np.moveaxis(self.weights, 1, 2)
-        slope = sums[..., 0] + 5 * (weights - 0.35)
-        step = np.linalg.solve(sums[..., 1:] + 5 * np.eye(ORDERS), slope[..., None])[..., 0]
-        return BitMixer(np.moveaxis(weights - np.clip(step, -0.5, 0.5), 2, 1))
-
-    def outcomes(self, text: Spelled, code: np.ndarray, table: np.ndarray) -> np.ndarray:
-        """How often each step of the mixed prediction was met, and a one followed."""
-        sums = np.zeros((2, 4 * DIGITS, _STEPS))
-        for _, bit, value, _, _, mixed in self._mixed(text, code, table):
-            step = _step(mixed)
-            sums[0, bit] += np.bincount(step, minlength=_STEPS)
-            sums[1, bit] += np.bincount(step, value, minlength=_STEPS)
-        return sums
+    """Log10 chance of each cell: of a value of a bit, given the levels of all contexts."""
+
+    logs: np.ndarray = field(default_factory=lambda: mixed_logs(np.zeros(CELLS)))
 
     def scores(self, text: Spelled, code: np.ndarray, table: np.ndarray) -> np.ndarray:
         """Log10 probability of each text."""
-        prior = 1 / (1 + np.exp(-np.linspace(-_SPAN, _SPAN, _STEPS)))
-        one = (self.ones + 20 * prior) / (self.hits + 20)
-        logs = np.log10(np.stack((1 - one, one), axis=1))  # both values of a bit share one whole
         total = np.zeros(len(text.symbols))
-        for part, bit, value, _, _, mixed in self._mixed(text, code, table):
-            total[part] += logs[bit].ravel().take(value * _STEPS + _step(mixed))
+        for part, cell in _cells(text, code, table):
+            total[part] += self.logs.take(cell, mode="clip").sum(axis=0)
         return np.add.reduceat(total, text.starts[:-1]) if len(total) else total
 
 
-def _step(mixed: np.ndarray) -> np.ndarray:
-    scale = np.float32((_STEPS - 1) / 2 / _SPAN)
-    return np.clip((mixed + np.float32(_SPAN)) * scale + np.float32(0.5), 0, _STEPS - 1).astype(np.int64)
+def mixed_logs(outcomes: np.ndarray) -> np.ndarray:
+    """Log10 chance of each cell by weights fitted to ``outcomes``, corrected where a cell was met often.
+
+    The weights of a place and gate take Newton steps; with few examples they stay near the first weights.
+    """
+    levels = np.arange(1 << 3 * ORDERS)[:, None] >> 3 * np.arange(ORDERS) & 7
+    gate = (levels[:, -3:] > 0) @ np.array([1, 2, 4])
+    logs = np.empty((4 * DIGITS, 2, len(levels)), dtype=np.float32)
+    for zero_one, log in zip(outcomes.reshape(logs.shape), logs, strict=True):
+        for g in range(8):
+            some = np.flatnonzero(gate == g)
+            x, (zero, one) = _LOGITS[levels[some]], zero_one[:, some].astype(np.float64)
+            met, weights = zero + one, np.full(ORDERS, 0.35)
+            chance = lambda w, x=x: 1 / (1 + np.exp(-np.clip(x @ w, -12, 12)))
+            for _ in range(FIT_STEPS if met.any() else 0):
+                p = chance(weights)
+                slope = x.T @ (met * p - one) + 5 * (weights - 0.35)
+                bend = (x.T * (met * p * (1 - p))) @ x + 5 * np.eye(ORDERS)
+                weights = weights - np.clip(np.linalg.solve(bend, slope), -0.5, 0.5)
+            p = chance(weights)
+            log[:, some] = np.log10(np.stack((zero + 20 * (1 - p), one + 20 * p)) / (met + 20))  # both values of a bit share one whole
+    return logs.ravel()

@@ -1,10 +1,11 @@
 """How likely each text is under a model of the whole corpus.
 
 The model predicts the running text bit by bit, from contexts that reach into
-earlier words and from the counts of words (see ``context_mixing``). One pass
-counts what follows each context in all training texts; a drawn share of them is
-left out at first, to rank the letters and to fit the mixing weights on texts
-that the counts don't know.
+earlier words and from the counts of words (see ``context_mixing``). All training
+texts teach all parts of it. They are dealt into two halves, equal texts
+together: one pass counts what follows each context in each half, another
+measures how well the counts of one half predict the texts of the other, which
+they don't know. The mixing weights are fitted to that.
 
 Training texts may come in groups, such as languages. Each group then has word
 counts of its own. The group of a text to be scored is never looked at: it is
@@ -25,13 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityfeeds.llm import words
-from cityfeeds.llm.context_mixing import DIGITS, LINES, ORDERS, BitMixer, Spelled, count_digits, letter_code, logits, spelled
+from cityfeeds.llm.context_mixing import (
+    CELLS, END, GAP, LINES, LOWER, ORDERS, BitMixer, Spelled, count_digits, count_outcomes, letter_code, logits, mixed_logs, spelled,
+)
 from cityfeeds.llm.grouping import stored
 
 FREQUENT = 400_000
-FIT_WORDS = 500_000  # the weights are fitted on this many words at least, if there are
-FIT_SHARES = (1 / 48, 1 / 8)  # and on this share of the training texts
-FIT_STEPS = 3
 END_KEY = 1
 GROUPS = 8
 _CHUNK = 1 << 16
@@ -66,11 +66,11 @@ def _spelled(batch: pa.RecordBatch, group: np.ndarray) -> Spelled:
     return spelled(data, hashes.view(np.uint64), starts, ends, bounds, group)
 
 
-def _digit_counts(code: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _counts(count: Callable[..., None], size: int, tables: tuple[np.ndarray, ...]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(16 * ORDERS * LINES, dtype=np.int32)
+        total = np.zeros(size, dtype=np.int32)
         for batch in words.slices(batches):
-            count_digits(_spelled(batch, batch.column("group").to_numpy()), code, total)
+            count(_spelled(batch, batch.column("group").to_numpy()), *tables, total)
         for k, x in enumerate(total.reshape(-1, _CHUNK)):
             if x.any():  # bytes of equal weight together: most are zero and compress well
                 planes = np.ascontiguousarray(x.view(np.uint8).reshape(-1, 4).T)
@@ -90,42 +90,25 @@ def _add_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([x.tobytes()])], names=["chunk", "counts"])
 
 
-def _all_digit_counts(texts: DataFrame, code: np.ndarray) -> np.ndarray:
-    """How often each digit followed in each line, over all ``texts``: a table of fixed size."""
+def _all_counts(texts: DataFrame, count: Callable[..., None], size: int, *tables: np.ndarray) -> np.ndarray:
+    """What ``count`` adds up over all ``texts``, in a table of ``size`` numbers."""
     schema = "chunk int, counts binary"
-    merged = texts.mapInArrow(_digit_counts(code), schema).repartition("chunk").mapInArrow(_add_chunks, schema)
-    counts = np.zeros((16 * ORDERS * LINES // _CHUNK, _CHUNK), dtype=np.float32)
+    merged = texts.mapInArrow(_counts(count, size, tables), schema).repartition("chunk").mapInArrow(_add_chunks, schema)
+    counts = np.zeros((size // _CHUNK, _CHUNK), dtype=np.float32)
     for chunk, part in merged.toLocalIterator():
         counts[chunk] = np.frombuffer(part, dtype=np.float32)
     return counts.ravel()
 
 
-def _gathered(texts: DataFrame, measure: Callable[..., np.ndarray], *tables: np.ndarray) -> np.ndarray | None:
-    """Sum of what ``measure`` gives for all ``texts``; None if there are none."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = [measure(_spelled(batch, batch.column("group").to_numpy()), *tables) for batch in words.slices(batches)]
-        if sums:
-            yield pa.RecordBatch.from_arrays([pa.array([np.sum(sums, axis=0).tobytes()])], names=["sums"])
-
-    found = [np.frombuffer(row[0]) for row in texts.mapInArrow(run, "sums binary").toLocalIterator()]
-    return np.sum(found, axis=0) if found else None
-
-
-def _letters(text: Spelled) -> np.ndarray:
-    return np.bincount(text.symbols, minlength=256).astype(np.float64)
-
-
-def _fitted(texts: DataFrame, code: np.ndarray, table: np.ndarray) -> BitMixer:
-    """The mixer for ``texts``, which ``table`` doesn't know."""
-    mixer = BitMixer()
-    for _ in range(FIT_STEPS):
-        slopes = _gathered(texts, mixer.slopes, code, table)
-        if slopes is None:
-            return mixer
-        mixer = mixer.stepped(slopes.reshape(DIGITS, -1, ORDERS, ORDERS + 1))
-    mixer.hits, mixer.ones = _gathered(texts, mixer.outcomes, code, table).reshape(2, 4 * DIGITS, -1)
-    return mixer
+def _letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each byte occurs in words, and an end for each text."""
+    total, ends = np.zeros(256, dtype=np.int64), 0
+    for batch in words.slices(batches):
+        total += np.bincount(words.flat_texts(batch.column("text"))[0], minlength=256)
+        ends += batch.num_rows
+    total[list(words.SPACES)] = 0
+    total[END] = ends
+    yield pa.RecordBatch.from_arrays([pa.array(LOWER.astype(np.int32)), pa.array(total)], names=["letter", "count"])
 
 
 def _sums(keys: np.ndarray, counts: np.ndarray, by_group: np.ndarray, totals: np.ndarray, mixer: BitMixer, code: np.ndarray, table: np.ndarray):
@@ -195,14 +178,17 @@ def text_likelihoods(documents: DataFrame, held_out: Column, group: str | None =
     names = ["count", *(f"count{g}" for g in range(GROUPS))]
     total, *totals, distinct = vocabulary.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in names), F.count_if(F.col("count") > 0)).first()
 
-    share = min(max(FIT_SHARES[0], FIT_WORDS / max(total, 1)), FIT_SHARES[1])
-    drawn = F.pmod(F.xxhash64("text", F.lit("mixer")), F.lit(1 << 30)) < int(share * (1 << 30))  # equal texts together
-    sample = stored(texts.where(F.col("train") & drawn), "mixer-texts")
-    letters = _gathered(sample, _letters)
-    code = letter_code(np.zeros(256) if letters is None else letters)
-    counts = _all_digit_counts(texts.where(F.col("train") & ~drawn), code)
-    mixer = _fitted(sample, code, logits(counts))
-    counts += _all_digit_counts(sample, code)
+    training = texts.where("train")
+    letters = np.zeros(256)
+    for letter, count in training.select("text").mapInArrow(_letters, "letter int, count long").groupBy("letter").agg(F.sum("count")).collect():
+        letters[letter] = count
+    letters[GAP] = total - letters[END]
+    code = letter_code(letters)
+    half = F.pmod(F.xxhash64(F.coalesce("text", F.lit("")), F.lit("half")), F.lit(2))  # equal texts together
+    halves = [training.where(half == k) for k in range(2)]
+    counts = [_all_counts(texts, count_digits, 16 * ORDERS * LINES, code) for texts in halves]
+    outcomes = sum(_all_counts(texts, count_outcomes, CELLS, code, logits(others)) for texts, others in zip(halves, reversed(counts), strict=True))
+    mixer, table = BitMixer(mixed_logs(outcomes)), logits(counts[0] + counts[1])
 
     frequent = vocabulary.where((F.col("count") * FREQUENT >= total) & (F.col("count") > 0)).orderBy("key").toArrow()  # at most FREQUENT rows
     known = frequent if len(frequent) else vocabulary.limit(1).toArrow()
@@ -210,7 +196,7 @@ def text_likelihoods(documents: DataFrame, held_out: Column, group: str | None =
     kind = dict(documents.dtypes)["doc_id"]
     parts = stored(
         documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", train, "text").mapInArrow(
-            _sums(known["key"].to_numpy(), known["count"].to_numpy(), by_group, np.array(totals), mixer, code, logits(counts)),
+            _sums(known["key"].to_numpy(), known["count"].to_numpy(), by_group, np.array(totals), mixer, code, table),
             f"row long, doc_id {kind}, train boolean, key long, n long, size long, known long, base double, score double",
         ),
         "text-sums",

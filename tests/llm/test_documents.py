@@ -11,8 +11,8 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from cityfeeds.llm import quality_rules
-from cityfeeds.llm.context_mixing import LINES, ORDERS, BitMixer, Spelled, count_digits, letter_code, logits
+from cityfeeds.llm import quality_rules, text_likelihood
+from cityfeeds.llm.context_mixing import LINES, ORDERS, BitMixer, Spelled, count_digits, letter_code, logits, mixed_logs
 from cityfeeds.llm.near_duplicates import near_duplicates
 from cityfeeds.llm.personal_data import mask_personal_data, personal_data, personal_data_digests
 from cityfeeds.llm.piece_encoding import default_model, encode_pieces
@@ -173,7 +173,7 @@ def test_toxicity_on_held_out_texts(spark):
 def test_likelihood_is_a_distribution_and_learns(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     got = text_likelihoods(docs, F.col("doc_id") % 7 == 2, group="lang").collect()
-    assert len(got) == len(rows) and all(r.score < 0 for r in got)
+    assert len(got) == len(rows) and all(-math.inf < r.score < 0 for r in got)
     empty = next(r for r in got if r.doc_id == 900)
     assert (empty.n_tokens, empty.n_known) == (1, 1)
     none = text_likelihoods(docs.where("doc_id < 0"), F.lit(False)).collect()
@@ -207,6 +207,17 @@ def test_chances_of_all_next_letters_make_one_whole():
     assert chances[1:60].sum() > 0.9  # as in the letters seen
 
 
+def test_all_training_texts_teach_letters_and_weights(spark, rows, monkeypatch):
+    seen = {}
+    monkeypatch.setattr(text_likelihood, "letter_code", lambda x: letter_code(seen.setdefault("letters", x)))
+    monkeypatch.setattr(text_likelihood, "mixed_logs", lambda x: mixed_logs(seen.setdefault("outcomes", x)))
+    text_likelihoods(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") % 7 == 2)
+    taught = [re.findall(r"[^ \t-\r]+", text or "") for i, text, *_ in rows if i is None or i % 7 != 2]
+    want = Counter("".join(" ".join([*found, "\n"]) for found in taught).lower().encode())
+    assert {k: n for k, n in enumerate(seen["letters"]) if n} == want
+    assert seen["outcomes"][: 1 << 16].sum() == want.total()  # every letter has a first bit
+
+
 def test_likelihood_knows_the_order_of_words(spark):
     rng = random.Random(8)
     follows = {f"w{k}": f"w{(k * 7 + 3) % 40}" for k in range(40)}
