@@ -30,7 +30,7 @@ def unused(name: str, *frames: DataFrame) -> str:
     return name
 
 
-def cells(df: DataFrame, key: str, member: str | Column, size: int) -> DataFrame:
+def cells(df: DataFrame, key: str, member: str | Column, size: int | Column) -> DataFrame:
     """Deal the rows of each ``key`` into cells in which every two rows of the key meet.
 
     A key with up to ``size`` rows is one cell. A larger one is split into

@@ -6,15 +6,13 @@ is known, so the true cosine lies within a known distance of the tile's value:
 pairs certainly below the threshold are dropped, and only the others are
 computed again in double precision. The bound holds for every pair.
 
-Vectors meet in a tile when they share the signs of a few random projections in
-one of several rounds. Signs get longer as the table grows, so tiles stay
-small; rounds are added so that a pair right at the threshold is missed with a
-probability below ``MISS``. A small table needs no signs: one round, all pairs.
+Every two vectors of a label meet in a tile, however large the label is: no link
+is lost. Large labels are dealt into blocks, and each pair of blocks is a unit of
+work, so the work grows with the square of a label but no task holds it whole.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,61 +24,24 @@ from pyspark.sql import functions as F
 from cityfeeds.llm.grouping import by_cell, cells, components, stored, whole_cells
 
 TILE_ROWS = 2000
-SIGN_ROWS = 50_000
-MISS = 1e-4
+BLOCK_NUMBERS = 1 << 22  # in the vectors of a block
 STAR = "node long, other long, links long"
 
 
-def sign_rounds(rows: int, threshold: float) -> tuple[int, int]:
-    """Sign bits and rounds for ``rows`` vectors that may be compared with each other."""
-    bits = max(0, math.ceil(math.log2(max(rows, 1) / SIGN_ROWS)))
-    same = (1 - math.acos(threshold) / math.pi) ** bits
-    return bits, 1 if not bits else math.ceil(math.log(MISS) / math.log(1 - same))
-
-
-def _coded(bits: int, rounds: int):
-    """Unit vectors as 64-bit floats, and their sign code in each round."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes: dict[int, np.ndarray] = {}
-        for batch in (part for whole in batches for part in _by_size(whole)):
-            size = len(batch.column("vector")[0])
-            if size not in planes:
-                planes[size] = np.random.default_rng(7).standard_normal((size, max(1, bits * rounds)))
-            vectors = np.array(batch.column("vector").flatten(), dtype=np.float64).reshape(batch.num_rows, size)
-            signs = (vectors @ planes[size] > 0)[:, : bits * rounds].reshape(batch.num_rows, rounds, bits)
-            codes = (signs << np.arange(bits)).sum(axis=2, dtype=np.int64).reshape(batch.num_rows, rounds)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), batch.column("copies"), batch.column("label"), batch.column("vector"),
-                 pa.ListArray.from_arrays(np.arange(0, codes.size + 1, rounds, dtype=np.int32), codes.ravel())],
-                names=["node", "copies", "label", "vector", "codes"],
-            )
-
-    return run
-
-
-def _by_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The rows of each vector length."""
-    sizes = pc.list_value_length(batch.column("vector")).to_numpy(zero_copy_only=False)
-    for size in np.unique(sizes):
-        yield batch.take(pa.array(np.flatnonzero(sizes == size)))
-
-
-def _quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """int8 vectors (held as float32 for the matrix product), their scales and the lengths of their errors."""
+def _quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors rounded to int8 steps (held as float32 for the matrix product), and the lengths of their errors."""
     scale = np.abs(vectors).max(axis=1, keepdims=True) / 127
-    whole = np.rint(vectors / scale).astype(np.int8)
-    error = np.linalg.norm(vectors - whole * scale, axis=1)
-    return whole.astype(np.float32), scale[:, 0], error
+    whole = np.rint(vectors / scale).astype(np.int8) * scale
+    return whole.astype(np.float32), np.linalg.norm(vectors - whole, axis=1).astype(np.float32)
 
 
 def close_pairs(vectors: np.ndarray, threshold: float, rows: slice, columns: slice) -> tuple[np.ndarray, np.ndarray]:
     """Row and column numbers of all unit vectors with a cosine of ``threshold`` or more."""
     a, b = vectors[rows], vectors[columns]
-    (qa, sa, ea), (qb, sb, eb) = _quantised(a), _quantised(b)
-    # x.y = q.r + q.(y-r) + (x-q).y with |y| = 1 and |q| <= 1 + |x-q|; sums of int8 products are exact in float32
-    slack = ea[:, None] + (1 + ea[:, None]) * eb[None, :] + 1e-6
-    i, j = np.nonzero((qa @ qb.T) * sa[:, None] * sb[None, :] + slack >= threshold)
+    (qa, ea), (qb, eb) = _quantised(a), _quantised(b)
+    # x.y = q.r + q.(y-r) + (x-q).y with |y| = 1 and |q| <= 1 + |x-q|: two more columns add the most that the errors can make
+    most = np.column_stack((qa, ea, 1 + ea)) @ np.column_stack((qb, np.ones_like(eb), eb)).T
+    i, j = np.nonzero(most >= np.float32(threshold - 1e-6 * (8 + vectors.shape[1])))
     hit = np.einsum("ij,ij->i", a[i], b[j]) >= threshold
     return i[hit] + rows.start, j[hit] + columns.start
 
@@ -88,33 +49,35 @@ def close_pairs(vectors: np.ndarray, threshold: float, rows: slice, columns: sli
 def _tiles(threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_cells(batches):
-            ids, copies = table["node"].to_numpy(), table["copies"].to_numpy()
-            values = np.array(table["vector"].combine_chunks().flatten(), dtype=np.float64)
+            ids, copies, block, paired = (table[c].to_numpy() for c in ("node", "copies", "block", "paired"))
+            values = table["vector"].combine_chunks().flatten().to_numpy()
             places = np.concatenate(([0], np.cumsum(pc.list_value_length(table["vector"]).to_numpy())))
-            codes = np.array(table["codes"].combine_chunks().flatten(), dtype=np.int64).reshape(len(ids), -1)
-            block, paired, turn = table["block"].to_numpy(), table["paired"].to_numpy(zero_copy_only=False), table["round"].to_numpy()
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                links, first = np.zeros(b - a, dtype=np.int64), np.arange(b - a)
-                vectors = values[places[a] : places[b]].reshape(b - a, -1)  # a cell has one length
-                for s in range(0, b - a, TILE_ROWS):
-                    i, j = close_pairs(vectors, threshold, slice(s, min(b - a, s + TILE_ROWS)), slice(0, b - a))
-                    i, j = i + a, j + a
-                    keep = i != j
-                    if paired[a]:  # pairs inside a block are counted in the block's own cell
-                        keep &= block[i] != block[j]
-                    if turn[a]:  # and pairs that met in an earlier round were counted there
-                        keep &= ~(codes[i, : turn[a]] == codes[j, : turn[a]]).any(axis=1)
-                    i, j = i[keep], j[keep]
-                    np.add.at(links, i - a, copies[j])
-                    first = _joined(first, i - a, j - a)
+                order = a + np.argsort(block[a:b], kind="stable")
+                vectors = values[places[a] : places[b]].reshape(b - a, -1)[order - a]  # a cell has one length
+                links, first, times = np.zeros(b - a, dtype=np.int64), np.arange(b - a), copies[order]
+                for rows, columns in _tile_pairs(b - a, int(np.sum(block[a:b] == block[order[0]])) if paired[a] else None):
+                    i, j = close_pairs(vectors, threshold, rows, columns)
+                    i, j = i[i < j], j[i < j]
+                    np.add.at(links, i, times[j])
+                    np.add.at(links, j, times[i])
+                    first = _joined(first, i, j)
                 some = np.flatnonzero(links)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[a + some]), pa.array(ids[a + first[some]]), pa.array(links[some])], names=["node", "other", "links"]
+                    [pa.array(ids[order[some]]), pa.array(ids[order[first[some]]]), pa.array(links[some])], names=["node", "other", "links"]
                 )
 
     return run
 
 
+def _tile_pairs(size: int, border: int | None) -> Iterator[tuple[slice, slice]]:
+    """Tiles in which all pairs of ``size`` rows meet, or only those across the ``border`` of two blocks."""
+    for s in range(0, size if border is None else border, TILE_ROWS):
+        rows = slice(s, min(s + TILE_ROWS, size if border is None else border))
+        for t in range(s if border is None else border, size, TILE_ROWS):
+            yield rows, slice(t, min(t + TILE_ROWS, size))
+
+
 def _joined(first: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """Component labels after the pairs ``i``, ``j`` are joined."""
     while True:
@@ -150,15 +113,9 @@ def vector_duplicates(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
         .select("label", "embedding", "vec_id", "copies", F.xxhash64("label", "embedding").alias("node"), F.transform("embedding", lambda x: x.cast("double") / F.col("length")).alias("vector")),
         "distinct-vectors",
     )
-    largest = same.groupBy("label", F.size("vector")).count().agg(F.max("count")).first()[0]
-    if largest is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    bits, rounds = sign_rounds(largest, threshold)
-    coded = same.select("node", "copies", "label", "vector").mapInArrow(
-        _coded(bits, rounds), "node long, copies long, label string, vector array<double>, codes array<long>"
-    )
-    met = coded.select("*", F.posexplode("codes").alias("round", "code")).withColumn("key", F.xxhash64("label", F.size("vector"), "round", "code")).drop("label", "code")
-    found = stored(by_cell(cells(met, "key", "node", TILE_ROWS)).mapInArrow(_tiles(threshold), STAR), "vector-links")
+    met = same.select("node", "copies", "vector", F.xxhash64("label", F.size("vector")).alias("key"))
+    block_rows = F.ceil(F.lit(BLOCK_NUMBERS) / F.size("vector"))
+    found = stored(by_cell(cells(met, "key", "node", block_rows)).mapInArrow(_tiles(threshold), STAR), "vector-links")
     linked = components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     grouped = (

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from cityfeeds.llm import vector_duplicates as vector_module
 from cityfeeds.llm.licenses import TEXTS, scan_licenses
 from cityfeeds.llm.page_samples import PAGES
 from cityfeeds.llm.page_text import best_stretch, learn, main_text, page_texts
@@ -35,6 +36,23 @@ def test_vectors_of_every_length_are_linked(spark):
     assert got == {k: (4, 0) for k in range(5)} | {k: (2, 10) for k in range(10, 13)} | {20: (0, 20)}
 
 
+def test_links_do_not_depend_on_the_number_of_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    v = rng.standard_normal((60, 8)).repeat(10, axis=0)
+    v += rng.standard_normal(v.shape) * rng.uniform(0, 0.25, (len(v), 1))
+    v[7] = v[3]
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    links = np.einsum("ik,jk->ij", unit, unit) >= 0.98
+    reached = links | np.eye(len(v), dtype=bool)
+    while (further := reached @ reached).sum() > reached.sum():
+        reached = further
+    want = {k: (int(links[k].sum()) - 1, int(np.argmax(reached[k]))) for k in range(len(v))}
+    table = spark.createDataFrame([(k, x.tolist(), 0) for k, x in enumerate(v)], "vec_id long, embedding array<double>, label int").persist()
+    for rows in (50, 10_000):
+        monkeypatch.setattr(vector_module, "BLOCK_NUMBERS", 8 * rows)
+        assert {r.vec_id: (r.n_links, r.component_id) for r in vector_duplicates(table).collect()} == want
+
+
 def test_articles_inside_oddly_named_elements():
     weights = learn(PAGES)
     article = "<article><h1>Tides</h1><p>The tide comes in twice a day and leaves twice a day.</p></article>"
