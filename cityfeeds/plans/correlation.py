weather_pollution_correlation: shuffle both feeds once

Symptom: the query wrote 256 MB of shuffle data for 33 MB of input tables.
Evidence: each feed was shuffled by city to meet the city means, then again as hourly sums, which are wider than the rows they come from.
Fix: the rows of both feeds are shuffled together by city and hour, and summed there. City means are written first, so Spark knows their size and broadcasts them only if they are few.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 563 -> 528 s, shuffle 3.24 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 25 s, peak JVM execution memory of a task 369 -> 608 MB; at 6 GB of input CPU 2299 -> 1572 s, shuffle 39.58 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.10 GB, longest task 22 -> 40 s, peak JVM execution memory of a task 1544 -> 932 MB; with hot keys, at 1 GB of input CPU 602 -> 523 s, shuffle 3.24 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 26 s, peak JVM execution memory of a task 369 -> 608 MB.

@@ -2,28 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityfeeds.functions import half_past_anchor, parse_slot_time, round3
 from cityfeeds.schemas import POLLUTION_MEASURES
+from cityfeeds.session import fresh_dir
 
 # Directions and weather codes have no order to correlate.
 ORDERED_WEATHER = ("temperature_2m", "relative_humidity_2m", "rain", "snowfall", "wind_speed_10m", "soil_moisture_0_1cm")
+MEASURES = (*ORDERED_WEATHER, *POLLUTION_MEASURES)
 
 
-def _hourly_sums(feed: DataFrame, measures: tuple[str, ...], side: str) -> DataFrame:
-    """Count, sums and extremes of each measure per city and hour, one row per measure.
+def _city_means(rows: DataFrame) -> DataFrame:
+    """Each city's mean of every measure, written so that its size is known before it is joined."""
+    means = rows.groupBy("city").agg(*[F.avg(m).alias(f"mean_{m}") for m in MEASURES])
+    out = fresh_dir(rows.sparkSession, "city_means")
+    means.write.parquet(out)
+    return rows.sparkSession.read.schema(means.schema).parquet(out)
 
-    Values are taken from the city's mean, which keeps the sums of squares precise.
+
+def _sums(measure: str) -> Column:
+    """Count, sums and extremes of one measure."""
+    m = F.col(measure)
+    return F.struct(F.lit(measure).alias("measure"), F.count(m).alias("n"), F.sum(m).alias("sum"),
+                    F.sum(m * m).alias("squares"), F.min(m).alias("low"), F.max(m).alias("high"))
+
+
+def _hourly_sums(weather: DataFrame, pollution: DataFrame) -> DataFrame:
+    """Sums of all measures per city and hour that both feeds have, as arrays ``w`` and ``p``.
+
+    Both feeds are shuffled once, together and as they are: sums of few rows are
+    wider than the rows. Values are taken from the city's mean, which keeps the
+    sums of squares precise.
     """
-    means = feed.groupBy("city").agg(*[F.avg(m).alias(f"mean_{m}") for m in measures])
-    centred = feed.join(means, "city").select("city", "time", *[(F.col(m) - F.col(f"mean_{m}")).alias(m) for m in measures])
-    sums = centred.groupBy("city", "time").agg(*[
-        F.struct(F.lit(m).alias("measure"), F.count(m).alias("n"), F.sum(m).alias("sum"),
-                 F.sum(F.col(m) * F.col(m)).alias("squares"), F.min(m).alias("low"), F.max(m).alias("high")).alias(m)
-        for m in measures])
-    return sums.select("city", "time", F.array(*measures).alias(side))
+    rows = weather.select("city", "time", F.lit(True).alias("in_weather"), *ORDERED_WEATHER).unionByName(
+        pollution.select("city", "time", F.lit(True).alias("in_pollution"), *POLLUTION_MEASURES), allowMissingColumns=True)
+    centred = rows.repartition("city", "time").join(_city_means(rows), "city").select(
+        "city", "time", "in_weather", "in_pollution", *[(F.col(m) - F.col(f"mean_{m}")).alias(m) for m in MEASURES])
+    hours = centred.groupBy("city", "time").agg(
+        F.max("in_weather").alias("in_weather"), F.max("in_pollution").alias("in_pollution"),
+        F.array(*map(_sums, ORDERED_WEATHER)).alias("w"), F.array(*map(_sums, POLLUTION_MEASURES)).alias("p"))
+    return hours.where("in_weather AND in_pollution").select("city", "w", "p")
 
 
 def hourly_correlation(weather_raw: DataFrame, pollution_raw: DataFrame) -> DataFrame:
@@ -36,8 +56,7 @@ def hourly_correlation(weather_raw: DataFrame, pollution_raw: DataFrame) -> Data
     """
     w = weather_raw.withColumn("time", parse_slot_time("time")).where(F.pmod(F.unix_seconds("time"), F.lit(3600)) == 1800)
     p = pollution_raw.withColumn("time", half_past_anchor("timestamp"))
-    hours = _hourly_sums(w, ORDERED_WEATHER, "w").join(_hourly_sums(p, tuple(POLLUTION_MEASURES), "p"), ["city", "time"])
-    rows = hours.select("city", F.explode("w").alias("w"), "p").select("city", "w", F.explode("p").alias("p"))
+    rows = _hourly_sums(w, p).select("city", F.explode("w").alias("w"), "p").select("city", "w", F.explode("p").alias("p"))
     both = (F.col("w.n") > 0) & (F.col("p.n") > 0)
     sums = rows.groupBy("city", F.col("w.measure").alias("weather_measure"), F.col("p.measure").alias("pollution_measure")).agg(
         F.sum(F.col("w.n") * F.col("p.n")).alias("pairs"),

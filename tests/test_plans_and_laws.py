@@ -2,6 +2,7 @@
 
 import math
 import os
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from cityfeeds.operators.dedup import incident_survivors
 from cityfeeds.operators.joins import points_in_boxes
 from cityfeeds.plans import incidents as inc
 from cityfeeds.plans import reports
+from cityfeeds.plans.correlation import hourly_correlation
+from cityfeeds.schemas import POLLUTION_KNOWN, WEATHER_KNOWN, struct_of
 from cityfeeds.sources import feeds
 
 BATCH_JOBS = [
@@ -37,6 +40,28 @@ def test_city_and_time_filters_reach_both_scans(spark, sf0001):
     assert "GreaterThanOrEqual(timestamp," in plan and "GreaterThanOrEqual(time," in plan
 
 
+def test_correlation_shuffles_both_feeds_once(spark, sf001):
+    plan = _plan(jobs.weather_pollution_correlation(spark, sf001))
+    assert plan.count("Exchange hashpartitioning(") == 2  # the rows of both feeds, then the sums per city
+    assert plan.count("BroadcastHashJoin") == 1 and "SortMergeJoin" not in plan
+
+
+def test_correlation_counts_repeats_and_skips_missing_values(spark):
+    hour = lambda h: f"2025-10-01T{h:02d}:30"
+    weather = [("A", hour(0), 1e6 + 1), ("A", hour(0), 1e6 + 1), ("A", hour(1), 1e6 + 2), ("A", hour(2), None), ("A", hour(3), 1e6 + 5),
+               ("A", "2025-10-01T00:45", 9.0), ("A", hour(9), 7.0), (None, hour(0), 1.0), ("only weather", hour(0), 1.0), ("no values", hour(0), None)]
+    air = [("A", 0, 3.0), ("A", 1, 2.0), ("A", 1, 4.0), ("A", 1, None), ("A", 2, 8.0), ("A", 3, 9.0), (None, 0, 1.0), ("A", None, 1.0),
+           ("only air", 0, 1.0), ("no values", 0, 1.0)]
+    w = spark.createDataFrame([{"city": c, "time": t, "temperature_2m": v} for c, t, v in weather], struct_of(WEATHER_KNOWN))
+    p = spark.createDataFrame([{"city": c, "timestamp": None if h is None else 1759276800 + 3600 * h, "co": v} for c, h, v in air], struct_of(POLLUTION_KNOWN))
+    got = {(r.city, r.weather_measure, r.pollution_measure): (r.pairs, r.correlation) for r in hourly_correlation(w, p).collect()}
+    pairs = [(1, 3), (1, 3), (2, 2), (2, 4), (5, 9)]
+    assert len(got) == 2 * 54 and {c for c, _, _ in got} == {"A", "no values"}
+    assert got.pop(("A", "temperature_2m", "co")) == (5, round(statistics.correlation(*zip(*pairs)), 3))
+    assert {v for v in got.values()} == {(0, None)}
+    assert hourly_correlation(w.limit(0), p).count() == 0
+
+
 def test_box_join_broadcasts_small_box_grid(spark, sf0001):
     plan = _plan(jobs.incidents_in_city_boxes(spark, sf0001))
     assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
