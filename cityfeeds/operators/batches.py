@@ -22,7 +22,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) ->
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).limit(0)  # known to be empty, so that joins with it are left out of plans
 
 
 def finished(spark: SparkSession, root: str) -> DataFrame:
@@ -46,9 +46,11 @@ def add_batch(spark: SparkSession, root: str, name: str, tables: dict[str, DataF
         return
     written = f"b{uuid.uuid4().hex}"
     for table, rows in tables.items():
-        days = [c for c in rows.columns if c == "day"]
-        parts = rows.hint("rebalance", *days).withColumn("written", F.lit(written))
-        parts.write.mode("append").partitionBy(*days, "written").parquet(f"{root}/{table}")
+        if "day" in rows.columns:  # a task that has rows of many days would write a small file for each
+            parts = rows.hint("rebalance", "day").withColumn("written", F.lit(written))
+            parts.write.mode("append").partitionBy("day", "written").parquet(f"{root}/{table}")
+        else:
+            rows.write.parquet(f"{root}/{table}/written={written}")
     finish(spark, root, name, written)
 
 

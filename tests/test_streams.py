@@ -60,6 +60,20 @@ def test_stream_join_pairs_rows_landed_in_different_batches(spark, sf001, tmp_pa
     assert got.where(F.col("city").isNull()).count() == 0
 
 
+def test_first_rows_meet_in_one_join(spark, sf0001, tmp_path, monkeypatch):
+    plans, add = [], st_join.add_batch
+
+    def noted(spark, root, name, tables):
+        plans.append(tables["pairs"]._jdf.queryExecution().optimizedPlan().toString())
+        add(spark, root, name, tables)
+
+    monkeypatch.setattr(st_join, "add_batch", noted)
+    w, p = (os.path.join(sf0001, f"{name}_raw.parque[t]") for name in ("weather", "pollution"))
+    st_join.start_hourly_join(weather_stream(spark, w), pollution_stream(spark, p), str(tmp_path / "t"), str(tmp_path / "ck")).awaitTermination()
+    assert len(plans) == 1 and plans[0].count("Join ") == 1  # nothing is stored yet that they could meet
+    assert st_join.read_pairs(spark, str(tmp_path / "t")).count() > 0
+
+
 def test_stream_takes_files_with_old_dates(spark, sf001, tmp_path):
     src = pq.read_table(os.path.join(sf001, "pollution_raw.parquet"))
     landing, root = str(tmp_path / "landing"), str(tmp_path / "mean")
