weather_pollution_correlation: keep the weeks of a city together

Symptom: on ten times the rows, the single shuffle by city and hour wrote 2671 MB, more than the 901 MB of the earlier plan with two shuffles of each feed.
Evidence: hours of each city lay in all 100 tasks, and every task passed on 54 sums for each of 4010 cities: 2155 MB.
Fix: rows are shuffled by city and week, so that few tasks hold sums of a city while a large city is still split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 563 -> 528 s, shuffle 3.24 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 25 s, peak JVM execution memory of a task 369 -> 608 MB; at 6 GB of input CPU 2299 -> 1572 s, shuffle 39.58 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.10 GB, longest task 22 -> 40 s, peak JVM execution memory of a task 1544 -> 932 MB; with hot keys, at 1 GB of input CPU 602 -> 523 s, shuffle 3.24 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 26 s, peak JVM execution memory of a task 369 -> 608 MB.

@@ -33,14 +33,16 @@ def _hourly_sums(weather: DataFrame, pollution: DataFrame) -> DataFrame:
     """Sums of all measures per city and hour that both feeds have, as arrays ``w`` and ``p``.
 
     Both feeds are shuffled once, together and as they are: sums of few rows are
-    wider than the rows. Values are taken from the city's mean, which keeps the
+    wider than the rows. A week of a city stays together, so that few tasks have
+    sums for it, and a large city is still split. Values are taken from the city's mean, which keeps the
     sums of squares precise.
     """
     rows = weather.select("city", "time", F.lit(True).alias("in_weather"), *ORDERED_WEATHER).unionByName(
         pollution.select("city", "time", F.lit(True).alias("in_pollution"), *POLLUTION_MEASURES), allowMissingColumns=True)
-    centred = rows.repartition("city", "time").join(_city_means(rows), "city").select(
-        "city", "time", "in_weather", "in_pollution", *[(F.col(m) - F.col(f"mean_{m}")).alias(m) for m in MEASURES])
-    hours = centred.groupBy("city", "time").agg(
+    rows = rows.withColumn("week", F.floor(F.unix_seconds("time") / (7 * 86400)))
+    centred = rows.repartition("city", "week").join(_city_means(rows), "city").select(
+        "city", "week", "time", "in_weather", "in_pollution", *[(F.col(m) - F.col(f"mean_{m}")).alias(m) for m in MEASURES])
+    hours = centred.groupBy("city", "week", "time").agg(
         F.max("in_weather").alias("in_weather"), F.max("in_pollution").alias("in_pollution"),
         F.array(*map(_sums, ORDERED_WEATHER)).alias("w"), F.array(*map(_sums, POLLUTION_MEASURES)).alias("p"))
     return hours.where("in_weather AND in_pollution").select("city", "w", "p")
